@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction and exponent.
-NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# A decimal number with optional sign, fraction and exponent. Written so that
+# each digit can only match one way, which keeps failed matches linear.
+NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # POINT in any case, optional spaces, then "(lon lat)" and nothing else.
 POINT_PATTERN = rf"^(?i:POINT) *\(({NUMBER}) +({NUMBER})\)$"

@@ -34,6 +34,7 @@ _RING = rf"\({_VERTEX}(?:,{_VERTEX}){{3,}}\)"
 POLYGON_PATTERN = rf"^{_RING}(?:,{_RING})*$"
 
 _RING_BODY = r"\(([^()]*)\)"
+_VERTEX_ONLY = rf"^{_VERTEX}$"
 
 
 @dataclass(frozen=True)
@@ -106,22 +107,30 @@ def _ring_vertices(text: Column) -> Column:
 
 
 def polygon_is_valid(text: Column) -> Column:
-    """True when the text is a polygon of closed rings with finite vertices."""
+    """True when the text is a polygon of closed rings with finite vertices.
+
+    Checked piecewise rather than with one pattern over the whole text, so a
+    ring of hundreds of vertices costs one short match per vertex: the rings
+    joined back with commas must give the text (nothing outside them), every
+    ring has at least four ``x y`` vertices, and its last equals its first.
+    """
+    rings = F.regexp_extract_all(text, F.lit(_RING_BODY), F.lit(1))
+    rebuilt = F.array_join(F.transform(rings, lambda r: F.concat(F.lit("("), r, F.lit(")"))), ",")
     verts = _ring_vertices(text)
 
+    def ring_ok(body: Column) -> Column:
+        parts = F.split(body, ",")
+        return (F.size(parts) >= 4) & F.forall(parts, lambda v: v.rlike(_VERTEX_ONLY))
+
     def closed(ring: Column) -> Column:
         first = F.get(ring, 0)
         last = F.get(ring, F.size(ring) - 1)
         finite = F.forall(
-            ring,
-            lambda v: ~F.isnan(v["x"])
-            & ~F.isnan(v["y"])
-            & (F.abs(v["x"]) != F.lit(float("inf")))
-            & (F.abs(v["y"]) != F.lit(float("inf"))),
+            ring, lambda v: (F.abs(v["x"]) < F.lit(float("inf"))) & (F.abs(v["y"]) < F.lit(float("inf")))
         )
         return (first["x"] == last["x"]) & (first["y"] == last["y"]) & finite
 
-    shape_ok = F.coalesce(text.rlike(POLYGON_PATTERN), F.lit(False))
+    shape_ok = F.coalesce((F.size(rings) > 0) & (rebuilt == text) & F.forall(rings, ring_ok), F.lit(False))
     return shape_ok & F.when(shape_ok, F.forall(verts, closed)).otherwise(F.lit(False))
 
 
