@@ -148,3 +148,23 @@ def test_weekly_area_report_matches_brute_force(spark, data_dir, scale):
     )
     want = _brute_report(spark, tables_dir)
     assert got == want
+
+
+def test_overlapping_holes_follow_planar_rules(spark):
+    box = "(0 0,10 0,10 10,0 10,0 0),(2 2,6 2,6 6,2 6,2 2),(4 4,8 4,8 8,4 8,4 4)"
+    when = dt.datetime(2026, 1, 14, 8, 0)
+    rows = [
+        ("r", (5.0, 5.0), (5.0, 5.0), when, "s", (5, 5), (5, 5), 8, "02_2026"),
+        ("r", (1.0, 1.0), (9.0, 1.0), when, "s", (1, 1), (9, 1), 8, "02_2026"),
+        ("r", (3.0, 3.0), (3.0, 3.0), when, "s", (3, 3), (3, 3), 8, "02_2026"),
+    ]
+    trips_df = spark.createDataFrame(rows, TRIP_SCHEMA)
+    req = spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 1), "2026-01-14", None, box)],
+        "request_id long, requested_at timestamp, date string, region string, box string",
+    )
+    even_odd = requests.weekly_area_report(req, trips_df).collect()
+    planar = requests.contain_invalid_polygons(req, trips_df).collect()
+    # Even-odd: (5,5) lies in three rings, so it counts as inside; planar rules keep it out.
+    assert [(r.total_trips_area, r.weekly_avg) for r in even_odd] == [(2, 1.0)]
+    assert [(r.total_trips_area, r.weekly_avg) for r in planar] == [(1, 1.0)]

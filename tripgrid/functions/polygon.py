@@ -45,11 +45,11 @@ class Polygon:
     text: str
 
     @property
-    def edges(self) -> list[tuple[float, float, float, float]]:
+    def edges(self) -> list[tuple[int, float, float, float, float]]:
         out = []
-        for ring in self.rings:
+        for r, ring in enumerate(self.rings):
             for (x1, y1), (x2, y2) in zip(ring[:-1], ring[1:]):
-                out.append((x1, y1, x2, y2))
+                out.append((r, x1, y1, x2, y2))
         return out
 
     @property
@@ -79,16 +79,16 @@ def parse_polygon(text: str) -> Polygon:
     return Polygon(tuple(rings), text)
 
 
-def _edge_struct(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    return F.struct(x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
+def _edge_struct(ring: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    return F.struct(ring.alias("ring"), x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
 
 
 def edges_literal(polygon: Polygon) -> Column:
     """Edge array of a parsed polygon as a literal column."""
     return F.array(
         *[
-            _edge_struct(F.lit(float(a)), F.lit(float(b)), F.lit(float(c)), F.lit(float(d)))
-            for a, b, c, d in polygon.edges
+            _edge_struct(F.lit(r), F.lit(float(a)), F.lit(float(b)), F.lit(float(c)), F.lit(float(d)))
+            for r, a, b, c, d in polygon.edges
         ]
     )
 
@@ -140,10 +140,10 @@ def edges_from_text(text: Column) -> Column:
     return F.flatten(
         F.transform(
             verts,
-            lambda vs: F.transform(
+            lambda vs, r: F.transform(
                 F.sequence(F.lit(1), F.size(vs) - 1),
                 lambda i: _edge_struct(
-                    F.get(vs, i - 1)["x"], F.get(vs, i - 1)["y"], F.get(vs, i)["x"], F.get(vs, i)["y"]
+                    r, F.get(vs, i - 1)["x"], F.get(vs, i - 1)["y"], F.get(vs, i)["x"], F.get(vs, i)["y"]
                 ),
             ),
         )
@@ -198,6 +198,62 @@ def cell_position(lon: Column, lat: Column, edges: Column) -> Column:
     return F.aggregate(edges, init, step, finish)
 
 
+def cell_position_planar(lon: Column, lat: Column, edges: Column) -> Column:
+    """Position under planar-geometry rules: the first ring is the shell, the rest holes.
+
+    A cell on any edge is on the boundary; otherwise it is inside when a ray
+    crosses the shell an odd number of times and every hole an even number
+    of times. Unlike the even-odd rule over all rings, a cell inside two
+    overlapping holes stays outside. Edges must be ordered by ring.
+    """
+    px = lon.cast("double")
+    py = lat.cast("double")
+    init = F.struct(
+        F.lit(False).alias("on"),
+        F.lit(0).alias("ring"),
+        F.lit(0).alias("n"),
+        F.lit(False).alias("in_shell"),
+        F.lit(False).alias("in_hole"),
+    )
+
+    def close(acc: Column) -> tuple[Column, Column]:
+        odd = acc["n"] % 2 == 1
+        in_shell = F.when(acc["ring"] == 0, odd).otherwise(acc["in_shell"])
+        in_hole = acc["in_hole"] | ((acc["ring"] > 0) & odd)
+        return in_shell, in_hole
+
+    def step(acc: Column, e: Column) -> Column:
+        x1, y1, x2, y2 = e["x1"], e["y1"], e["x2"], e["y2"]
+        cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+        on_edge = (
+            (cross == 0)
+            & (px >= F.least(x1, x2))
+            & (px <= F.greatest(x1, x2))
+            & (py >= F.least(y1, y2))
+            & (py <= F.greatest(y1, y2))
+        )
+        crosses = F.when(((y1 > py) != (y2 > py)) & ((cross > 0) == (y2 > y1)), 1).otherwise(0)
+        new_ring = e["ring"] != acc["ring"]
+        closed_shell, closed_hole = close(acc)
+        return F.struct(
+            (acc["on"] | on_edge).alias("on"),
+            e["ring"].alias("ring"),
+            F.when(new_ring, crosses).otherwise(acc["n"] + crosses).alias("n"),
+            F.when(new_ring, closed_shell).otherwise(acc["in_shell"]).alias("in_shell"),
+            F.when(new_ring, closed_hole).otherwise(acc["in_hole"]).alias("in_hole"),
+        )
+
+    def finish(acc: Column) -> Column:
+        in_shell, in_hole = close(acc)
+        return (
+            F.when(acc["on"], F.lit(BOUNDARY))
+            .when(in_shell & ~in_hole, F.lit(INSIDE))
+            .otherwise(F.lit(OUTSIDE))
+        )
+
+    return F.aggregate(F.array_sort(edges), init, step, finish)
+
+
 def position_name(position: Column) -> Column:
     return (
         F.when(position == INSIDE, F.lit("inside"))

@@ -9,8 +9,9 @@ per request:
   joined to the requests on (region, week);
 * box part: the distinct cells of each requested week are matched to each
   polygon's envelope (an equi-join on week and longitude, then a latitude
-  range), classified against the polygon's edges, and the similar-trip groups
-  whose two cells pass are summed per request.
+  range), classified against only the polygon's edges that reach the cell's
+  latitude, and the similar-trip groups whose two cells pass are summed per
+  request.
 
 Only the weeks some valid request asks for are read, so on the stored table
 the scan is pruned to those partitions.
@@ -25,12 +26,17 @@ from tripgrid.functions import polygon as poly
 from tripgrid.functions.stats import rounded_mean
 from tripgrid.functions.time import parse_request_date, week_year
 from tripgrid.operators.groups import GROUP_KEY
+from tripgrid.sources.tables import checkpoint_base
 
 MISSING_DATE = "missing_date"
 MISSING_AREA = "missing_area"
 BAD_DATE = "bad_date"
 BAD_BOX = "bad_box"
 
+# Widest and tallest polygon, in whole degrees, expanded into per-degree rows;
+# larger ones (vertices are not range-checked) take an unexpanded path.
+MAX_SPAN = 3600
+
 REPORT_COLUMNS = [
     "request_id",
     "area_kind",
@@ -67,10 +73,26 @@ def validate_area_requests(requests: DataFrame) -> DataFrame:
 
 
 def _valid_requests(requests: DataFrame) -> DataFrame:
+    """Valid requests with their week, polygon edges and envelope, parsed once.
+
+    The parsed requests feed several branches of the report; a reliable
+    checkpoint (in the session's shared checkpoint folder) keeps the text
+    parsing from running again in each branch and cuts the lineage.
+    """
     checked = validate_area_requests(requests)
-    return requests.select("request_id", "region", "box").join(
+    valid = requests.select("request_id", "region", "box").join(
         checked.where(F.col("reason").isNull()).select("request_id", "week_year"), "request_id", "inner"
     )
+    has_box = ~_empty(F.col("box"))
+    parsed = valid.select(
+        "request_id",
+        "region",
+        "box",
+        "week_year",
+        F.when(has_box, poly.edges_from_text(F.col("box"))).alias("edges"),
+    ).withColumn("env", F.when(F.col("edges").isNotNull(), poly.envelope_from_edges(F.col("edges"))))
+    checkpoint_base(requests.sparkSession)
+    return parsed.checkpoint(eager=True)
 
 
 def _summary_columns(n: Column, g: Column) -> list[Column]:
@@ -100,11 +122,68 @@ def _region_part(valid: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def _box_part(valid: DataFrame, trips: DataFrame) -> DataFrame:
-    asked = valid.where(~_empty(F.col("box"))).select(
-        "request_id", "box", "week_year", poly.edges_from_text(F.col("box")).alias("edges")
+def _candidate_cells(asked: DataFrame, cells: DataFrame) -> DataFrame:
+    """(request, week, lon, lat) for every cell of the request's week inside its envelope.
+
+    A polygon at most ``MAX_SPAN`` degrees wide is expanded to its integer
+    longitudes and equi-joined to the week's cells on (week, lon), so only
+    cells in its own columns are compared. A wider polygon (rare: vertices
+    are not range-checked) is matched to all cells of its week instead.
+    """
+    lo = F.ceil(F.col("env.xmin")).cast("long")
+    hi = F.floor(F.col("env.xmax")).cast("long")
+    narrow = asked.where(hi - lo <= MAX_SPAN).select(
+        "request_id",
+        "week_year",
+        "env",
+        F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))).alias("lon"),
+    )
+    in_lat = (F.col("lat") >= F.col("env.ymin")) & (F.col("lat") <= F.col("env.ymax"))
+    from_narrow = (
+        narrow.withColumn("lon", F.col("lon").cast("int"))
+        .join(cells, ["week_year", "lon"], "inner")
+        .where(in_lat)
+        .select("request_id", "week_year", "lon", "lat")
+    )
+    wide = asked.where(~(hi - lo <= MAX_SPAN)).select("request_id", "week_year", "env")
+    from_wide = (
+        wide.join(cells, ["week_year"], "inner")
+        .where(in_lat & (F.col("lon") >= F.col("env.xmin")) & (F.col("lon") <= F.col("env.xmax")))
+        .select("request_id", "week_year", "lon", "lat")
+    )
+    return from_narrow.unionByName(from_wide)
+
+
+def _edge_bands(asked: DataFrame) -> DataFrame:
+    """(request, lat, edges): the edges of a polygon that reach integer latitude ``lat``.
+
+    Only those edges can put a cell of that latitude on the boundary or be
+    crossed by its ray, so each cell is tested against a handful of edges
+    instead of the whole ring. Polygons over ``MAX_SPAN`` degrees tall keep
+    their full edge list under a null latitude.
+    """
+    lo_env = F.ceil(F.col("env.ymin")).cast("long")
+    hi_env = F.floor(F.col("env.ymax")).cast("long")
+    short = asked.where(hi_env - lo_env <= MAX_SPAN).select("request_id", F.explode("edges").alias("e"))
+    lo = F.ceil(F.least(F.col("e.y1"), F.col("e.y2"))).cast("long")
+    hi = F.floor(F.greatest(F.col("e.y1"), F.col("e.y2"))).cast("long")
+    banded = (
+        short.select(
+            "request_id",
+            "e",
+            F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))).alias("lat"),
+        )
+        .groupBy("request_id", F.col("lat").cast("int").alias("lat"))
+        .agg(F.collect_list("e").alias("edges"))
+    )
+    tall = asked.where(~(hi_env - lo_env <= MAX_SPAN)).select(
+        "request_id", F.lit(None).cast("int").alias("lat"), "edges"
     )
-    asked = asked.withColumn("env", poly.envelope_from_edges(F.col("edges")))
+    return banded.unionByName(tall)
+
+
+def _box_part(valid: DataFrame, trips: DataFrame, planar: bool = False) -> DataFrame:
+    asked = valid.where(~_empty(F.col("box"))).select("request_id", "box", "week_year", "edges", "env")
     weeks = asked.select("week_year").distinct()
     groups = (
         trips.join(weeks, "week_year", "left_semi")
@@ -122,30 +201,19 @@ def _box_part(valid: DataFrame, trips: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    # Longitudes a polygon can reach, clamped to the cells present, so a huge
-    # envelope never expands beyond the data.
-    lon_lo = cells.select(F.min("lon")).scalar()
-    lon_hi = cells.select(F.max("lon")).scalar()
-    lo = F.greatest(F.ceil(F.col("env.xmin")).cast("long"), lon_lo.cast("long"))
-    hi = F.least(F.floor(F.col("env.xmax")).cast("long"), lon_hi.cast("long"))
-    spans = asked.select(
-        "request_id",
-        "week_year",
-        "env",
-        F.explode(F.when(lon_lo.isNotNull() & (lo <= hi), F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))).alias("lon"),
-    ).withColumn("lon", F.col("lon").cast("int"))
-    candidates = spans.join(cells, ["week_year", "lon"], "inner").where(
-        (F.col("lat") >= F.col("env.ymin")) & (F.col("lat") <= F.col("env.ymax"))
-    )
+    position = poly.cell_position_planar if planar else poly.cell_position
+    candidates = _candidate_cells(asked, cells)
+    bands = _edge_bands(asked)
+    banded = candidates.join(bands.where(F.col("lat").isNotNull()), ["request_id", "lat"], "inner")
+    tall = candidates.join(bands.where(F.col("lat").isNull()).drop("lat"), ["request_id"], "inner")
     positioned = (
-        candidates.select("request_id", "week_year", "lon", "lat")
-        .join(asked.select("request_id", "edges"), "request_id", "inner")
+        banded.unionByName(tall)
         .select(
             "request_id",
             "week_year",
             "lon",
             "lat",
-            poly.cell_position(F.col("lon"), F.col("lat"), F.col("edges")).alias("pos"),
+            position(F.col("lon"), F.col("lat"), F.col("edges")).alias("pos"),
         )
         .where(F.col("pos") > 0)
     )
@@ -197,3 +265,16 @@ def weekly_area_report(requests: DataFrame, trips: DataFrame) -> DataFrame:
     weeks = valid.select("week_year").distinct()
     trips = trips.join(weeks, "week_year", "left_semi")
     return _region_part(valid, trips).unionByName(_box_part(valid, trips))
+
+
+def contain_invalid_polygons(requests: DataFrame, trips: DataFrame) -> DataFrame:
+    """The polygon part of every valid request under planar-geometry containment.
+
+    The first ring is the shell and later rings are holes: a cell is inside
+    when it is inside the shell and in no hole, so overlapping holes and
+    self-crossing rings give what a planar geometry engine gives rather than
+    the even-odd count over all rings. Same columns as ``weekly_area_report``.
+    """
+    valid = _valid_requests(requests)
+    weeks = valid.select("week_year").distinct()
+    return _box_part(valid, trips.join(weeks, "week_year", "left_semi"), planar=True)

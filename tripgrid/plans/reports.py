@@ -167,6 +167,10 @@ def weekly_area_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.weekly_area_report(tripdata.area_requests(spark, tables_dir), enrich_trips(spark, tables_dir))
 
 
+def contain_invalid_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.contain_invalid_polygons(tripdata.area_requests(spark, tables_dir), enrich_trips(spark, tables_dir))
+
+
 def repeated_file_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drops.repeated_file_drops(tripdata.trip_files(spark, tables_dir))
 

@@ -57,11 +57,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def shared_work_dir(spark: SparkSession) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint directory, as the session names it.
 
-    The base is ``spark.checkpoint.dir`` from the session. Only a local-mode
-    session without one gets a private temporary base, as in tests.
+    Only a local-mode session without one gets a private temporary folder,
+    as in tests; on a cluster a missing setting is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
@@ -70,8 +70,14 @@ def shared_work_dir(spark: SparkSession) -> str:
         import tempfile
 
         base = tempfile.mkdtemp(prefix="tripgrid-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/tripgrid-{uuid.uuid4().hex}"
+    return base
+
+
+def shared_work_dir(spark: SparkSession) -> str:
+    """A fresh folder under the cluster's shared checkpoint directory."""
+    return f"{checkpoint_base(spark).rstrip('/')}/tripgrid-{uuid.uuid4().hex}"
 
 
 def to_stored(valid: DataFrame) -> DataFrame:
