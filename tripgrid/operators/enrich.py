@@ -36,16 +36,26 @@ def reason_of_line() -> Column:
 
 
 def _with_parts(raw: DataFrame) -> DataFrame:
-    """Add the reason, parsed time and four parsed coordinates as hidden columns."""
-    return raw.select(
+    """Add the parsed time, the four parsed coordinates and the reason.
+
+    The reason is computed from the parsed columns, each referenced once, so
+    every regular expression runs once per row here and a filter on the
+    reason that Catalyst pushes below this projection stays compact.
+    """
+    parts = raw.select(
         "*",
-        reason_of_line().alias(REASON),
         time.parse_trip_time(F.col("datetime")).alias("_t"),
         points.point_number(F.col("origin_coord"), 1).alias("_o_lon"),
         points.point_number(F.col("origin_coord"), 2).alias("_o_lat"),
         points.point_number(F.col("destination_coord"), 1).alias("_d_lon"),
         points.point_number(F.col("destination_coord"), 2).alias("_d_lat"),
     )
+    reason = (
+        F.when(F.col("_t").isNull(), F.lit(BAD_TIME))
+        .when(~(points.fits_cell(F.col("_o_lon")) & points.fits_cell(F.col("_o_lat"))), F.lit(BAD_ORIGIN))
+        .when(~(points.fits_cell(F.col("_d_lon")) & points.fits_cell(F.col("_d_lat"))), F.lit(BAD_DESTINATION))
+    )
+    return parts.select("*", reason.alias(REASON))
 
 
 def _with_points(df: DataFrame) -> DataFrame:
