@@ -1,4 +1,4 @@
-"""Brute-force reference computations in plain Python, for tests only."""
+"""Brute-force computations in plain Python with exact fractions, for tests only."""
 
 from __future__ import annotations
 

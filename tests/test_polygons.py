@@ -19,7 +19,9 @@ SQUARE_WITH_HOLE = "(0 0,10 0,10 10,0 10,0 0),(2 2,4 2,4 4,2 4,2 2)"
 
 
 def trip(o, d, region="R", when=dt.datetime(2018, 5, 28, 9, 0)):
-    cell = lambda p: (round_half_even(p[0]), round_half_even(p[1]))
+    def cell(p):
+        return (round_half_even(p[0]), round_half_even(p[1]))
+
     return (
         region,
         (float(o[0]), float(o[1])),
