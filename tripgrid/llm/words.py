@@ -25,6 +25,9 @@ _LOWER_VALUE = _VALUE.copy()
 _LOWER_VALUE[ord("A") : ord("Z") + 1] = _VALUE[ord("a") : ord("z") + 1]
 _MARK = np.ones(256, bool)
 _MARK[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
+_SAME = np.arange(256, dtype=np.uint8)
+_LOWER = _SAME.copy()
+_LOWER[ord("A") : ord("Z") + 1] += 32
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -100,8 +103,9 @@ def word_blocks(column: pa.Array, lower: bool = True, marks: bool = False, block
                 ends[change] = True
             ends[heads[heads > 0] - 1] = inside[heads[heads > 0] - 1]
             last = np.flatnonzero(ends)
-            ending = text[last].astype(np.int32)
-            ending |= np.where(last > start, text[last - 1], 0).astype(np.int32) << 8
+            case = _LOWER if lower else _SAME
+            ending = case[text[last]].astype(np.int32)
+            ending |= np.where(last > start, case[text[last - 1]], 0).astype(np.int32) << 8
             row = np.repeat(
                 np.arange(first - 1, first + len(heads)), np.diff(np.searchsorted(start, heads), prepend=0, append=len(start))
             )
