@@ -23,8 +23,8 @@ from tripgrid.llm.words import mix, word_blocks
 BANDS, ROWS = 32, 4
 #: Differing bits of two 128-bit sketches: 13 expected at similarity 0.8, more than this with probability below 1e-6.
 MAX_DIFFERING_BITS = 32
-#: Bands of more classes are compared in blocks of this many instead of by a join.
-BLOCK = 128
+#: Bands of more classes are compared in blocks instead of by a join; a block holds so many classes.
+CROWD, BLOCK = 128, 512
 _random = np.random.Generator(np.random.PCG64(42))
 _FACTORS = (_random.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint64) | np.uint64(1)).astype(np.uint32)
 _OFFSETS = _random.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint64).astype(np.uint32)
@@ -117,12 +117,20 @@ def _links_of_crowds(crowds: DataFrame, texts: DataFrame, size: int, percent: in
     """Links between components in large bands (band, node, component, main): blocks of the nodes outside the main
     component of a band against blocks of all its nodes."""
     sets = _sets_of(texts, crowds.select("node").distinct(), size)
-    blocks = crowds.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    crowds = crowds.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).join(sets, "node")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    asking = crowds.where("component != main").select("band", "node", "component", "shingles", F.col("block").alias("from"), F.explode(others).alias("to"), F.lit(True).alias("asks"))
-    asked_by = asking.select("band", "from").distinct()
-    asked = crowds.join(asked_by, "band").select("band", "node", "component", "shingles", "from", F.col("block").alias("to"), F.lit(False).alias("asks"))
+    blocks = crowds.groupBy("band").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+        F.ceil(F.count_if(F.col("component") != F.col("main")) / BLOCK).cast("int").alias("asking"),
+    )
+    crowds = crowds.join(blocks, "band").join(sets, "node")
+
+    def placed(rows: DataFrame, asks: bool) -> DataFrame:
+        """Rows of one side, in their own block and once for every block of the other side."""
+        own, other, from_to = ("asking", "blocks", ("from", "to")) if asks else ("blocks", "asking", ("to", "from"))
+        own_block = F.pmod(F.xxhash64("node"), own).cast("int").alias(from_to[0])
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(from_to[1])
+        return rows.select("band", "node", "component", "shingles", F.lit(asks).alias("asks"), own_block, every)
+
+    sides = placed(crowds.where("component != main"), True).unionByName(placed(crowds, False))
 
     def compare(rows: pa.Table) -> pa.Table:
         asks = rows["asks"].to_numpy()
@@ -145,7 +153,7 @@ def _links_of_crowds(crowds: DataFrame, texts: DataFrame, size: int, percent: in
                 found += [(int(node[i]), int(node[j])) for i in asking[linked]]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return asking.unionByName(asked).groupBy("band", "from", "to").applyInArrow(compare, "a long, b long")
+    return sides.groupBy("band", "from", "to").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,7 +197,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     counts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("components")).where("components > 1")
     apart = saved(labelled.join(mixed, "band").select("band", "node", "_sketch_a", "_sketch_b", "size", "component", "main"))
-    small, large = apart.where(F.col("size") <= BLOCK), apart.where(F.col("size") > BLOCK)
+    small, large = apart.where(F.col("size") <= CROWD), apart.where(F.col("size") > CROWD)
     rest = _link_pairs(_candidates(small.where("component != main"), small), texts, size, percent)
     rest = rest.unionByName(_links_of_crowds(large, texts, size, percent))
     components = saved(connected_components(links.unionByName(rest)))
