@@ -26,7 +26,7 @@ from tripgrid.llm.words import mix, text_buffers, word_blocks
 OWN_ENDINGS, CLASSES = 24, 32
 #: Words with a place of their own, and places in a class (0 for all other words).
 PLACED_WORDS, PLACES = 512, 16
-#: Words whose counts every worker holds; the counts of rarer ones are joined.
+#: Words whose counts every worker holds, at most; the counts of rarer ones are joined.
 LEXICON = 1 << 18
 FEATURES = 1 << 13
 ROUNDS, STEP, DAMPING = 3, 0.35, 5.0
@@ -180,9 +180,14 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
 
 def untrained_model(counts: DataFrame) -> Model:
     """A model whose probabilities are those of smoothed word counts, whatever came before."""
-    endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()  # 65,536 at most
+    endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()  # 65,536 at most
     endings = endings.sort_values(["n", "ending"], ascending=[False, True])
-    lexicon = counts.orderBy(F.desc("n"), "code").limit(LEXICON).toPandas()
+    # The commonest words, by sixteenths of a doubling of their count, so that no worker has to sort or send more.
+    level = F.floor(16 * F.log2("n")).alias("level")
+    levels = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    fitting = [r["level"] for r, held in zip(levels, np.cumsum([r["count"] for r in levels]), strict=True) if held <= LEXICON]
+    lexicon = counts.where(level >= min(fitting, default=1 << 20)).toArrow().to_pandas()
+    lexicon = lexicon.sort_values(["n", "code"], ascending=[False, True], ignore_index=True)
 
     class_of_ending = (OWN_ENDINGS + mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(CLASSES - OWN_ENDINGS)).astype(np.int64)
     class_of_ending[endings["ending"][:OWN_ENDINGS]] = np.arange(min(OWN_ENDINGS, len(endings)))
