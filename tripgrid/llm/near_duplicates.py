@@ -21,10 +21,10 @@ from tripgrid.llm.words import mix, word_blocks
 
 #: 32 bands of 4 minima: a pair of similarity 0.8 shares no band with probability 5e-8.
 BANDS, ROWS = 32, 4
-#: Differing bits of two 128-bit sketches: 13 expected at similarity 0.8, more than this with probability below 1e-6.
-MAX_DIFFERING_BITS = 32
+#: Differing bits of two 128-bit sketches: 13 expected at similarity 0.8, more than this with probability about 1e-6.
+MAX_DIFFERING_BITS = 29
 #: Bands of more classes are compared in blocks instead of by a join; a block holds so many classes.
-CROWD, BLOCK = 128, 512
+CROWD, BLOCK = 48, 512
 _random = np.random.Generator(np.random.PCG64(42))
 _FACTORS = (_random.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint64) | np.uint64(1)).astype(np.uint32)
 _OFFSETS = _random.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint64).astype(np.uint32)
