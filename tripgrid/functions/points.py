@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # POINT in any case, optional spaces, then "(lon lat)" and nothing else.
-POINT_PATTERN = rf"^(?i:POINT) *\(({NUMBER}) +({NUMBER})\)$"
+POINT_PATTERN = rf"^(?i:POINT) *\(({NUMBER}) +({NUMBER})\)\z"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647

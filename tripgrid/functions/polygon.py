@@ -34,7 +34,7 @@ _RING = rf"\({_VERTEX}(?:,{_VERTEX}){{3,}}\)"
 POLYGON_PATTERN = rf"^{_RING}(?:,{_RING})*$"
 
 _RING_BODY = r"\(([^()]*)\)"
-_VERTEX_ONLY = rf"^{_VERTEX}$"
+_VERTEX_ONLY = rf"^{_VERTEX}\z"
 
 
 @dataclass(frozen=True)

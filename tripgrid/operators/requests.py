@@ -122,6 +122,11 @@ def _region_part(valid: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def _in_cell_range(degrees: Column) -> Column:
+    """Cut a coordinate to the range of cell numbers, which no cast to a whole number can overflow."""
+    return F.greatest(F.least(degrees, F.lit(2.0**31 - 1)), F.lit(-(2.0**31)))
+
+
 def _candidate_cells(asked: DataFrame, cells: DataFrame) -> DataFrame:
     """(request, week, lon, lat) for every cell of the request's week inside its envelope.
 
@@ -130,8 +135,8 @@ def _candidate_cells(asked: DataFrame, cells: DataFrame) -> DataFrame:
     cells in its own columns are compared. A wider polygon (rare: vertices
     are not range-checked) is matched to all cells of its week instead.
     """
-    lo = F.ceil(F.col("env.xmin")).cast("long")
-    hi = F.floor(F.col("env.xmax")).cast("long")
+    lo = F.ceil(_in_cell_range(F.col("env.xmin"))).cast("long")
+    hi = F.floor(_in_cell_range(F.col("env.xmax"))).cast("long")
     narrow = asked.where(hi - lo <= MAX_SPAN).select(
         "request_id",
         "week_year",
@@ -162,11 +167,11 @@ def _edge_bands(asked: DataFrame) -> DataFrame:
     instead of the whole ring. Polygons over ``MAX_SPAN`` degrees tall keep
     their full edge list under a null latitude.
     """
-    lo_env = F.ceil(F.col("env.ymin")).cast("long")
-    hi_env = F.floor(F.col("env.ymax")).cast("long")
+    lo_env = F.ceil(_in_cell_range(F.col("env.ymin"))).cast("long")
+    hi_env = F.floor(_in_cell_range(F.col("env.ymax"))).cast("long")
     short = asked.where(hi_env - lo_env <= MAX_SPAN).select("request_id", F.explode("edges").alias("e"))
-    lo = F.ceil(F.least(F.col("e.y1"), F.col("e.y2"))).cast("long")
-    hi = F.floor(F.greatest(F.col("e.y1"), F.col("e.y2"))).cast("long")
+    lo = F.ceil(_in_cell_range(F.least(F.col("e.y1"), F.col("e.y2")))).cast("long")
+    hi = F.floor(_in_cell_range(F.greatest(F.col("e.y1"), F.col("e.y2")))).cast("long")
     banded = (
         short.select(
             "request_id",

@@ -50,20 +50,19 @@ def stream_weekly_totals(lines: DataFrame) -> DataFrame:
 
 
 def stream_group_counts(lines: DataFrame) -> DataFrame:
-    """Running trips per (region, week, hour, origin cell, destination cell)."""
-    trips = enrich_trips(lines).where(F.col("region").isNotNull())
-    return trips.groupBy("region", "week_year", *GROUP_KEY).agg(
+    """Running trips per (region, week, hour, origin cell, destination cell); trips without a region are one region."""
+    return enrich_trips(lines).groupBy("region", "week_year", *GROUP_KEY).agg(
         F.count(F.lit(1)).alias("trips_count"), F.max("trip_datetime").alias("latest")
     )
 
 
 def weekly_avg_from_groups(groups: DataFrame) -> DataFrame:
     """Weekly average per (region, week) from running group counts."""
-    return group_size_summary(groups, by=["region", "week_year"])
+    return group_size_summary(groups.where(F.col("region").isNotNull()), by=["region", "week_year"])
 
 
 def current_week_from_groups(groups: DataFrame) -> DataFrame:
-    """Weekly average per region for the week of the latest trip seen."""
+    """Weekly average per region for the week of the latest trip seen, in any region or none."""
     latest = groups.select(F.max("latest")).scalar()
     current = groups.where(F.col("week_year") == week_year(latest))
     return weekly_avg_from_groups(current)
