@@ -83,8 +83,10 @@ def run_to_snapshots(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # finish may read it more than once
         out = finish(batch) if finish else batch
         out.write.mode("overwrite").parquet(f"{snapshot_dir.rstrip('/')}/batch={batch_id}")
+        batch.unpersist()
 
     writer = view.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
