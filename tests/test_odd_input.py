@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from tripgrid.functions.points import parse_point
 from tripgrid.functions.time import parse_request_date, parse_trip_time
 from tripgrid.operators.enrich import enrich_trips
 from tripgrid.operators.requests import weekly_area_report
+from tripgrid.plans import reports
+from tripgrid.sources import tripdata
 from tripgrid.sources.csv import bind_columns_by_name
 from tripgrid.streaming.views import current_week_from_groups, stream_group_counts
 
@@ -45,3 +49,22 @@ def test_boxes_far_outside_all_cells_get_answers(spark):
     requests = requests.withColumn("requested_at", F.current_timestamp())
     rows = {r.request_id: r for r in weekly_area_report(requests, enrich_trips(lines)).collect()}
     assert len(rows) == 3 and [rows[i].total_trips_area for i in range(3)] == [1, 0, 1]
+
+
+def test_flow_balance_of_cells(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    wanted = defaultdict(lambda: [0, 0])
+    for t in reports.enrich_trips(spark, folder).select("week_year", "trip_hour", "trunc_origin_coord", "trunc_destination_coord").collect():
+        wanted[(t[0], t[1], *t[2])][0] += 1
+        wanted[(t[0], t[1], *t[3])][1] += 1
+    found = {tuple(r[:4]): list(r[4:]) for r in reports.cell_flow_balance(spark, folder).collect()}
+    assert found == {key: [out, back, back - out] for key, (out, back) in wanted.items()}
+
+
+def test_every_request_is_answered_or_rejected(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    rejects = {r.request_id: r for r in reports.weekly_area_report_rejects(spark, folder).collect()}
+    answered = {r.request_id for r in reports.weekly_area_report(spark, folder).collect()}
+    asked = {r.request_id: r for r in tripdata.area_requests(spark, folder).collect()}
+    assert not answered & set(rejects) and answered | set(rejects) == set(asked)
+    assert all((r.date, r.region, r.box) == (asked[i].date, asked[i].region, asked[i].box) and r.reason for i, r in rejects.items())

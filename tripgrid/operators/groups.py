@@ -84,6 +84,21 @@ def od_matrix_by_week(trips: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("trips"))
 
 
+def cell_flow_balance(trips: DataFrame) -> DataFrame:
+    """Trips that start and end in each cell per week and hour of the start, and arrivals minus departures."""
+    ends = F.array(
+        F.struct(F.col("trunc_origin_coord").alias("cell"), F.lit(1).alias("departs")),
+        F.struct(F.col("trunc_destination_coord").alias("cell"), F.lit(0).alias("departs")),
+    )
+    sides = trips.select("week_year", "trip_hour", F.inline(ends))
+    departures = F.sum("departs")
+    return sides.groupBy("week_year", "trip_hour", F.col("cell.lon").alias("cell_lon"), F.col("cell.lat").alias("cell_lat")).agg(
+        departures.alias("departures"),
+        (F.count(F.lit(1)) - departures).alias("arrivals"),
+        (F.count(F.lit(1)) - 2 * departures).alias("balance"),
+    )
+
+
 def busiest_similar_groups(groups: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` largest similar-trip groups of each week, ranked from 1.
 

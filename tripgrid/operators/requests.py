@@ -72,6 +72,12 @@ def validate_area_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """Invalid requests as they came, with the first reason each one fails."""
+    reasons = validate_area_requests(requests).where(F.col("reason").isNotNull()).select("request_id", "reason")
+    return requests.join(reasons, "request_id").select("request_id", "date", "region", "box", "reason")
+
+
 def _valid_requests(requests: DataFrame) -> DataFrame:
     """Valid requests with their week, polygon edges and envelope, parsed once.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators import approx, drops, enrich, filters, groups, regions, requests, spatial
 from tripgrid.sources import tripdata
+from tripgrid.sources.tables import shared_work_dir
 from tripgrid.sources.tripdata import LINE_KEYS
 
 # Standard report arguments.
@@ -111,6 +112,17 @@ def od_matrix_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.od_matrix_by_week(enrich_trips(spark, tables_dir))
 
 
+def cell_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where vehicles gather or run out, by week and hour."""
+    return groups.cell_flow_balance(enrich_trips(spark, tables_dir))
+
+
+def weekly_area_report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer all valid requests into a table of the shared folder, and return the invalid ones with their reason."""
+    weekly_area_report(spark, tables_dir).write.parquet(f"{shared_work_dir(spark)}/report")
+    return requests.rejected_requests(tripdata.area_requests(spark, tables_dir))
+
+
 def busiest_similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.busiest_similar_groups(similar_trip_groups(spark, tables_dir), k=3)
 
