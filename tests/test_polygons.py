@@ -13,6 +13,7 @@ from tripgrid.functions.polygon import parse_polygon
 from tripgrid.operators import filters, groups, requests, spatial
 from tripgrid.schema import TRIP_SCHEMA
 from tripgrid.sources import tripdata
+from tripgrid.sources.tables import scan_trips, write_weekly_partitions
 
 SQUARE = "(0 0,10 0,10 10,0 10,0 0)"
 SQUARE_WITH_HOLE = "(0 0,10 0,10 10,0 10,0 0),(2 2,4 2,4 4,2 4,2 2)"
@@ -89,11 +90,44 @@ def test_concave_polygon_matches_brute_force(spark):
     assert got == {c: names[brute.position(c[0], c[1], rings)] for c in cells}
 
 
-def test_large_envelope_uses_row_test(spark, monkeypatch):
-    pairs = [((5, 5), (6, 6)), ((5, 5), (10, 5)), ((0, 5), (10, 5))]
-    base = kept(spark, SQUARE, pairs)
-    monkeypatch.setattr(filters, "MAX_GRID_CELLS", 0)
-    assert kept(spark, SQUARE, pairs) == base
+def test_cells_on_fractional_slanted_edges_are_on_the_boundary(spark):
+    box = "(0.7 0.9,1.3 1.1,1.9 4.3,-0.1 3.1,0.7 0.9)"
+    rings = brute.parse_rings(box)
+    cells = [(x, y) for x in range(-2, 4) for y in range(-1, 6)]
+    df = spark.createDataFrame([trip(c, c) for c in cells], TRIP_SCHEMA)
+    got = {(r.lon, r.lat): r.position for r in spatial.classify_cells_in_polygon(df, box).collect()}
+    assert got[(1, 1)] == "boundary"
+    assert got == {c: ("outside", "boundary", "inside")[brute.position(*c, rings)] for c in cells}
+
+
+def test_box_average_counts_contained_groups(spark):
+    pairs = [((5, 5), (6, 6))] * 3 + [((5, 5), (10, 5)), ((0, 5), (10, 5)), ((5, 5), (11, 5))]
+    df = spark.createDataFrame([trip(o, d) for o, d in pairs], TRIP_SCHEMA)
+    assert [tuple(r) for r in groups.weekly_avg_by_box(df, "2018-05-28", SQUARE).collect()] == [(2.0, 4)]
+    assert [tuple(r) for r in groups.weekly_avg_by_box_all_weeks(df, SQUARE).collect()] == [("22_2018", 2, 4, 2.0)]
+    assert groups.weekly_avg_by_box_all_weeks(df, "(20 20,30 20,30 30,20 20)").collect() == []
+
+
+def _request(spark, *boxes):
+    rows = [(i, dt.datetime(2026, 1, 1), "2018-05-28", None, box) for i, box in enumerate(boxes)]
+    return spark.createDataFrame(rows, "request_id long, requested_at timestamp, date string, region string, box string")
+
+
+def test_report_answers_boxes_of_any_size(spark):
+    far = "(-3e9 -1e19,3e9 -1e19,3e9 1e19,-3e9 1e19,-3e9 -1e19)"
+    flat = "(-5 0.2,5 0.2,5 0.4,-5 0.4,-5 0.2)"
+    df = spark.createDataFrame([trip((5, 5), (6, 6)), trip((-2e9, 2e9), (6, 6)), trip((0, 0), (1, 0))], TRIP_SCHEMA)
+    rows = requests.weekly_area_report(_request(spark, far, flat, far, SQUARE), df).collect()
+    assert {r.request_id: r.total_trips_area for r in rows} == {0: 3, 1: 0, 2: 3, 3: 1}
+
+
+def test_report_reads_only_requested_weeks(spark, tmp_path):
+    other = trip((5, 5), (6, 6))[:-1] + ("23_2018",)
+    write_weekly_partitions(spark.createDataFrame([trip((5, 5), (6, 6)), other], TRIP_SCHEMA), str(tmp_path / "t"))
+    asked = requests._valid_requests(_request(spark, SQUARE))
+    read = requests._trips_of_weeks(scan_trips(spark, str(tmp_path / "t")), asked)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "= 22_2018)" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
 
 
 def test_empty_week_gives_nulls(spark):

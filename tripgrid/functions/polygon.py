@@ -13,13 +13,16 @@ or one inside and one on the boundary.
 
 Polygons from parameters are parsed on the driver into literal edge arrays;
 polygons stored in data are parsed with the same grammar by native
-expressions. Either way the test is one ``aggregate`` over the edge array.
+expressions. Either way one test serves both: it looks only at the edges that
+reach the cell's latitude.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,6 +82,11 @@ def parse_polygon(text: str) -> Polygon:
     return Polygon(tuple(rings), text)
 
 
+def as_polygon(box: str | Polygon) -> Polygon:
+    """A polygon given as such or as ring text."""
+    return box if isinstance(box, Polygon) else parse_polygon(box)
+
+
 def _edge_struct(ring: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return F.struct(ring.alias("ring"), x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
 
@@ -160,42 +168,71 @@ def envelope_from_edges(edges: Column) -> Column:
     )
 
 
-def cell_position(lon: Column, lat: Column, edges: Column) -> Column:
-    """Position of point (lon, lat) against a polygon's edges: 0, 1 or 2.
+#: Coordinates below 1000 with up to 14 decimals: cross products of their differences are exact in 38 digits.
+_EXACT = "decimal(17,14)"
+#: Rounding errors of a cross product of such coordinates in doubles stay below this.
+_NEAR_ZERO = 1e-8
+
 
-    One pass over the edges keeps a boundary flag and a crossing count. The
-    cross product is exact for whole-degree vertices; an edge counts as a
-    crossing when it straddles the point's latitude (half-open) and passes to
-    the right of the point.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _side(px: Column, py: Column, e: Column) -> Column:
+    """Sign of the cross product of an edge and a point: 0 when the point is on the edge's line.
+
+    Doubles decide unless the product is nearly zero; then decimals do, so that a point on a slanted edge with
+    fractional ends is found. Coordinates that such decimals can't hold keep the answer of the doubles.
     """
-    px = lon.cast("double")
-    py = lat.cast("double")
-    init = F.struct(F.lit(False).alias("on"), F.lit(0).alias("n"))
-
-    def step(acc: Column, e: Column) -> Column:
-        x1, y1, x2, y2 = e["x1"], e["y1"], e["x2"], e["y2"]
-        cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-        on_edge = (
-            (cross == 0)
-            & (px >= F.least(x1, x2))
-            & (px <= F.greatest(x1, x2))
-            & (py >= F.least(y1, y2))
-            & (py <= F.greatest(y1, y2))
-        )
-        crosses = ((y1 > py) != (y2 > py)) & ((cross > 0) == (y2 > y1))
-        return F.struct(
-            (acc["on"] | on_edge).alias("on"),
-            (acc["n"] + F.when(crosses, 1).otherwise(0)).alias("n"),
-        )
 
-    def finish(acc: Column) -> Column:
-        return (
-            F.when(acc["on"], F.lit(BOUNDARY))
-            .when(acc["n"] % 2 == 1, F.lit(INSIDE))
-            .otherwise(F.lit(OUTSIDE))
+    def cross(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+        return (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+
+    values = [px, py, e["x1"], e["y1"], e["x2"], e["y2"]]
+    exact = [v.try_cast(_EXACT) for v in values]
+    held = reduce(Column.__and__, [d.cast("double") == v for d, v in zip(exact, values)])
+    rough = cross(*values)
+    return F.when((F.abs(rough) < _NEAR_ZERO) & F.coalesce(held, F.lit(False)), F.sign(cross(*exact))).otherwise(F.sign(rough))
+
+
+def _hits(lon: Column, lat: Column, edges: Column) -> Column:
+    """Per edge that reaches the point's latitude: its ring, whether the point is on it, and whether a ray crosses it.
+
+    The ray runs from the point towards greater longitudes; an edge counts at its lower end but not at its upper one.
+    """
+    px, py = lon.cast("double"), lat.cast("double")
+    reaching = F.filter(edges, lambda e: (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
+
+    def hit(e: Column) -> Column:
+        in_span = (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
+        straddles = (e["y1"] > py) != (e["y2"] > py)
+        return _let(
+            _side(px, py, e),
+            lambda side: F.struct(
+                e["ring"].alias("ring"),
+                ((side == 0) & in_span).alias("on"),
+                (straddles & ((side > 0) == (e["y2"] > e["y1"]))).alias("crossed"),
+            ),
         )
 
-    return F.aggregate(edges, init, step, finish)
+    return F.transform(reaching, hit)
+
+
+def _position(hits: Column, inside: Callable[[Column], Column]) -> Column:
+    return _let(
+        hits,
+        lambda h: F.when(F.exists(h, lambda e: e["on"]), F.lit(BOUNDARY)).when(inside(h), F.lit(INSIDE)).otherwise(F.lit(OUTSIDE)),
+    )
+
+
+def _odd(crossed: Column) -> Column:
+    return F.size(crossed) % 2 == 1
+
+
+def cell_position(lon: Column, lat: Column, edges: Column) -> Column:
+    """Position of point (lon, lat) against a polygon's edges: 0, 1 or 2, by the even-odd rule over all rings."""
+    return _position(_hits(lon, lat, edges), lambda h: _odd(F.filter(h, lambda e: e["crossed"])))
 
 
 def cell_position_planar(lon: Column, lat: Column, edges: Column) -> Column:
@@ -204,54 +241,17 @@ def cell_position_planar(lon: Column, lat: Column, edges: Column) -> Column:
     A cell on any edge is on the boundary; otherwise it is inside when a ray
     crosses the shell an odd number of times and every hole an even number
     of times. Unlike the even-odd rule over all rings, a cell inside two
-    overlapping holes stays outside. Edges must be ordered by ring.
+    overlapping holes stays outside.
     """
-    px = lon.cast("double")
-    py = lat.cast("double")
-    init = F.struct(
-        F.lit(False).alias("on"),
-        F.lit(0).alias("ring"),
-        F.lit(0).alias("n"),
-        F.lit(False).alias("in_shell"),
-        F.lit(False).alias("in_hole"),
-    )
 
-    def close(acc: Column) -> tuple[Column, Column]:
-        odd = acc["n"] % 2 == 1
-        in_shell = F.when(acc["ring"] == 0, odd).otherwise(acc["in_shell"])
-        in_hole = acc["in_hole"] | ((acc["ring"] > 0) & odd)
-        return in_shell, in_hole
-
-    def step(acc: Column, e: Column) -> Column:
-        x1, y1, x2, y2 = e["x1"], e["y1"], e["x2"], e["y2"]
-        cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-        on_edge = (
-            (cross == 0)
-            & (px >= F.least(x1, x2))
-            & (px <= F.greatest(x1, x2))
-            & (py >= F.least(y1, y2))
-            & (py <= F.greatest(y1, y2))
-        )
-        crosses = F.when(((y1 > py) != (y2 > py)) & ((cross > 0) == (y2 > y1)), 1).otherwise(0)
-        new_ring = e["ring"] != acc["ring"]
-        closed_shell, closed_hole = close(acc)
-        return F.struct(
-            (acc["on"] | on_edge).alias("on"),
-            e["ring"].alias("ring"),
-            F.when(new_ring, crosses).otherwise(acc["n"] + crosses).alias("n"),
-            F.when(new_ring, closed_shell).otherwise(acc["in_shell"]).alias("in_shell"),
-            F.when(new_ring, closed_hole).otherwise(acc["in_hole"]).alias("in_hole"),
-        )
+    def inside(h: Column) -> Column:
+        def odd(ring: Column) -> Column:
+            return _odd(F.filter(h, lambda e: e["crossed"] & (e["ring"] == ring)))
 
-    def finish(acc: Column) -> Column:
-        in_shell, in_hole = close(acc)
-        return (
-            F.when(acc["on"], F.lit(BOUNDARY))
-            .when(in_shell & ~in_hole, F.lit(INSIDE))
-            .otherwise(F.lit(OUTSIDE))
-        )
+        holes = F.array_distinct(F.transform(F.filter(h, lambda e: e["ring"] > 0), lambda e: e["ring"]))
+        return odd(F.lit(0)) & ~F.exists(holes, odd)
 
-    return F.aggregate(F.array_sort(edges), init, step, finish)
+    return _position(_hits(lon, lat, edges), inside)
 
 
 def position_name(position: Column) -> Column:

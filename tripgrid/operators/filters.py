@@ -9,7 +9,6 @@ envelope (cheap, pushable bounds) and only then tests containment.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +18,7 @@ from tripgrid.functions import polygon as poly
 
 _DATE = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
 
-# Above this many whole-degree cells in a polygon's envelope, containment is
-# tested row by row instead of through a broadcast table of classified cells.
-MAX_GRID_CELLS = 1_000_000
+CELLS = ["trunc_origin_coord", "trunc_destination_coord"]
 
 
 def week_key_of_date(date: str) -> str:
@@ -67,71 +64,22 @@ def _in_envelope(cell: Column, env: tuple[float, float, float, float]) -> Column
     )
 
 
-def polygon_keeps(origin: Column, destination: Column, polygon: poly.Polygon) -> Column:
-    """Row-wise containment test of a trip's two cells; used for huge envelopes."""
+def polygon_keeps(polygon: poly.Polygon) -> Column:
+    """True when the polygon contains the row's two cells: both inside, or one inside and one on the boundary."""
     edges = poly.edges_literal(polygon)
-    env = polygon.envelope
-    score = poly.cell_position(origin["lon"], origin["lat"], edges) + poly.cell_position(
-        destination["lon"], destination["lat"], edges
-    )
-    return _in_envelope(origin, env) & _in_envelope(destination, env) & (score >= 3)
-
+    positions = [poly.cell_position(F.col(c)["lon"], F.col(c)["lat"], edges) for c in CELLS]
+    return near_polygon(polygon) & (positions[0] + positions[1] >= 3)
 
-def grid_cell_count(polygon: poly.Polygon) -> int:
-    """Number of whole-degree cells in the polygon's envelope."""
-    xmin, xmax, ymin, ymax = polygon.envelope
-    nx = max(0, math.floor(xmax) - math.ceil(xmin) + 1)
-    ny = max(0, math.floor(ymax) - math.ceil(ymin) + 1)
-    return nx * ny
 
-
-def classified_grid(spark, polygon: poly.Polygon) -> DataFrame:
-    """Every whole-degree cell of the envelope that is inside or on the polygon.
-
-    Columns ``lon``, ``lat``, ``position``. Its size is bounded by the envelope
-    area, which is known from the parameter before any job runs.
-    """
-    xmin, _, ymin, ymax = polygon.envelope
-    x0 = math.ceil(xmin)
-    y0 = math.ceil(ymin)
-    ny = math.floor(ymax) - y0 + 1
-    n = grid_cell_count(polygon)
-    cells = spark.range(0, n).select(
-        (F.lit(x0) + F.floor(F.col("id") / ny)).cast("int").alias("lon"),
-        (F.lit(y0) + F.pmod(F.col("id"), F.lit(ny))).cast("int").alias("lat"),
-    )
-    edges = poly.edges_literal(polygon)
-    return cells.select("lon", "lat", poly.cell_position(F.col("lon"), F.col("lat"), edges).alias("position")).where(
-        F.col("position") > 0
-    )
+def near_polygon(polygon: poly.Polygon) -> Column:
+    """True when both cells of the row lie in the polygon's envelope."""
+    return _in_envelope(F.col(CELLS[0]), polygon.envelope) & _in_envelope(F.col(CELLS[1]), polygon.envelope)
 
 
 def filter_polygon(df: DataFrame, box: str | poly.Polygon) -> DataFrame:
     """Trips whose origin and destination cells the polygon contains.
 
     Kept: both cells inside, or one inside and one on the boundary. The test
-    uses the whole-degree cells, not the exact points. When the polygon's
-    envelope holds at most ``MAX_GRID_CELLS`` cells, the cells are classified
-    once and joined back by broadcast (a size fixed by the parameter);
-    otherwise each row is tested against the edges.
+    uses the whole-degree cells, not the exact points.
     """
-    polygon = box if isinstance(box, poly.Polygon) else poly.parse_polygon(box)
-    env = polygon.envelope
-    near = df.where(_in_envelope(F.col("trunc_origin_coord"), env) & _in_envelope(F.col("trunc_destination_coord"), env))
-    if grid_cell_count(polygon) > MAX_GRID_CELLS:
-        return near.where(polygon_keeps(F.col("trunc_origin_coord"), F.col("trunc_destination_coord"), polygon))
-    grid = classified_grid(df.sparkSession, polygon)
-    o = F.broadcast(grid.select(F.col("lon").alias("_o_lon"), F.col("lat").alias("_o_lat"), F.col("position").alias("_o_pos")))
-    d = F.broadcast(grid.select(F.col("lon").alias("_d_lon"), F.col("lat").alias("_d_lat"), F.col("position").alias("_d_pos")))
-    cols = df.columns
-    joined = near.join(
-        o,
-        (F.col("trunc_origin_coord.lon") == F.col("_o_lon")) & (F.col("trunc_origin_coord.lat") == F.col("_o_lat")),
-        "inner",
-    ).join(
-        d,
-        (F.col("trunc_destination_coord.lon") == F.col("_d_lon"))
-        & (F.col("trunc_destination_coord.lat") == F.col("_d_lat")),
-        "inner",
-    )
-    return joined.where(F.col("_o_pos") + F.col("_d_pos") >= 3).select(*cols)
+    return df.where(polygon_keeps(poly.as_polygon(box)))

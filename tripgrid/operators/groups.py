@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgrid.functions.polygon import Polygon
+from tripgrid.functions.polygon import Polygon, as_polygon
 from tripgrid.functions.stats import rounded_mean
-from tripgrid.operators.filters import filter_polygon, filter_region, filter_week
+from tripgrid.operators.filters import filter_region, filter_week, near_polygon, polygon_keeps
 
 GROUP_KEY = ["trip_hour", "trunc_origin_coord", "trunc_destination_coord"]
 
@@ -30,36 +30,38 @@ def similar_trip_groups(trips: DataFrame, by: list[str] | None = None) -> DataFr
 
 
 def group_size_summary(groups: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Per ``by`` key: groups (g), count_trips (n) and weekly_avg, rounded half up."""
+    """Per ``by`` key: groups (g), count_trips (n) and weekly_avg, rounded half up.
+
+    Groups whose ``trips_count`` is null don't count.
+    """
     by = by if by is not None else ["week_year"]
     agg = groups.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("groups"),
+        F.count("trips_count").alias("groups"),
         F.sum("trips_count").cast("long").alias("count_trips"),
     )
     return agg.select(*by, "groups", "count_trips", rounded_mean(F.col("count_trips"), F.col("groups")).alias("weekly_avg"))
 
 
-def _single_summary(trips: DataFrame) -> DataFrame:
-    """One row (weekly_avg, count_trips) over all given trips; nulls when empty."""
-    groups = trips.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("trips_count"))
-    agg = groups.agg(
-        F.count(F.lit(1)).alias("g"),
-        F.sum("trips_count").cast("long").alias("n"),
-    )
-    return agg.select(
-        rounded_mean(F.col("n"), F.col("g")).alias("weekly_avg"),
-        F.col("n").alias("count_trips"),
-    )
+def _groups_in_box(trips: DataFrame, box: str | Polygon) -> DataFrame:
+    """Similar-trip groups near a polygon, ``trips_count`` null for those that it does not contain.
+
+    Only the envelope is checked per trip. The edges are tested once per group; a filter there would be moved
+    below the grouping, back to every trip.
+    """
+    polygon = as_polygon(box)
+    groups = similar_trip_groups(trips.where(near_polygon(polygon)))
+    return groups.withColumn("trips_count", F.when(polygon_keeps(polygon), F.col("trips_count")))
 
 
 def weekly_avg_by_region(trips: DataFrame, date: str, region: str) -> DataFrame:
-    """Mean similar-group size and total trips of one region in the week of ``date``."""
-    return _single_summary(filter_region(filter_week(trips, date), region))
+    """Mean similar-group size and total trips of one region in the week of ``date``; nulls without trips."""
+    groups = similar_trip_groups(filter_region(filter_week(trips, date), region))
+    return group_size_summary(groups, by=[]).select("weekly_avg", "count_trips")
 
 
 def weekly_avg_by_box(trips: DataFrame, date: str, box: str | Polygon) -> DataFrame:
-    """Mean similar-group size and total trips inside a polygon in the week of ``date``."""
-    return _single_summary(filter_polygon(filter_week(trips, date), box))
+    """Mean similar-group size and total trips inside a polygon in the week of ``date``; nulls without trips."""
+    return group_size_summary(_groups_in_box(filter_week(trips, date), box), by=[]).select("weekly_avg", "count_trips")
 
 
 def weekly_avg_all_region_weeks(trips: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def weekly_avg_all_region_weeks(trips: DataFrame) -> DataFrame:
 
 def weekly_avg_by_box_all_weeks(trips: DataFrame, box: str | Polygon) -> DataFrame:
     """The polygon weekly average and total for every week with a kept trip."""
-    return group_size_summary(similar_trip_groups(filter_polygon(trips, box)), by=["week_year"])
+    return group_size_summary(_groups_in_box(trips, box)).where(F.col("groups") > 0)
 
 
 def od_matrix_by_week(trips: DataFrame) -> DataFrame:

@@ -7,11 +7,9 @@ per request:
 
 * region part: trips of requested (region, week) pairs are grouped once and
   joined to the requests on (region, week);
-* box part: the distinct cells of each requested week are matched to each
-  polygon's envelope (an equi-join on week and longitude, then a latitude
-  range), classified against only the polygon's edges that reach the cell's
-  latitude, and the similar-trip groups whose two cells pass are summed per
-  request.
+* box part: equal polygons of a week are answered once. The distinct cells of
+  each requested week are matched to the polygons by latitude and tested against
+  the edges that reach it; then the trips between cells that pass are summed.
 
 Only the weeks some valid request asks for are read, so on the stored table
 the scan is pruned to those partitions.
@@ -33,31 +31,16 @@ MISSING_AREA = "missing_area"
 BAD_DATE = "bad_date"
 BAD_BOX = "bad_box"
 
-# Widest and tallest polygon, in whole degrees, expanded into per-degree rows;
-# larger ones (vertices are not range-checked) take an unexpanded path.
-MAX_SPAN = 3600
-
-REPORT_COLUMNS = [
-    "request_id",
-    "area_kind",
-    "area",
-    "week_year",
-    "weekly_avg",
-    "avg_trips_area",
-    "total_trips_area",
-]
+# Most degrees of longitude whose cells are tested together.
+STRIP = 1024
 
 
 def _empty(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def validate_area_requests(requests: DataFrame) -> DataFrame:
-    """Per request: ``reason`` (null when valid) and the date's ``week_year``.
-
-    Reasons, first failing wins: missing_date, missing_area, bad_date, bad_box.
-    An unknown region is valid.
-    """
+def _checked(requests: DataFrame) -> DataFrame:
+    """Requests with ``reason``, null when valid, and the ``week_year`` of their date."""
     parsed = parse_request_date(F.col("date"))
     reason = (
         F.when(_empty(F.col("date")), F.lit(MISSING_DATE))
@@ -67,38 +50,37 @@ def validate_area_requests(requests: DataFrame) -> DataFrame:
     )
     return requests.select(
         "request_id",
+        "date",
+        "region",
+        "box",
         reason.alias("reason"),
         F.when(parsed.isNotNull(), week_year(parsed)).alias("week_year"),
     )
 
 
+def validate_area_requests(requests: DataFrame) -> DataFrame:
+    """Per request: ``reason`` (null when valid) and the date's ``week_year``.
+
+    Reasons, first failing wins: missing_date, missing_area, bad_date, bad_box.
+    An unknown region is valid.
+    """
+    return _checked(requests).select("request_id", "reason", "week_year")
+
+
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """Invalid requests as they came, with the first reason each one fails."""
-    reasons = validate_area_requests(requests).where(F.col("reason").isNotNull()).select("request_id", "reason")
-    return requests.join(reasons, "request_id").select("request_id", "date", "region", "box", "reason")
+    return _checked(requests).where(F.col("reason").isNotNull()).drop("week_year")
 
 
 def _valid_requests(requests: DataFrame) -> DataFrame:
-    """Valid requests with their week, polygon edges and envelope, parsed once.
-
-    The parsed requests feed several branches of the report; a reliable
-    checkpoint (in the session's shared checkpoint folder) keeps the text
-    parsing from running again in each branch and cuts the lineage.
-    """
-    checked = validate_area_requests(requests)
-    valid = requests.select("request_id", "region", "box").join(
-        checked.where(F.col("reason").isNull()).select("request_id", "week_year"), "request_id", "inner"
-    )
-    has_box = ~_empty(F.col("box"))
-    parsed = valid.select(
-        "request_id",
-        "region",
-        "box",
-        "week_year",
-        F.when(has_box, poly.edges_from_text(F.col("box"))).alias("edges"),
-    ).withColumn("env", F.when(F.col("edges").isNotNull(), poly.envelope_from_edges(F.col("edges"))))
+    """Valid requests with their week, checked once and kept in the session's shared checkpoint folder."""
     checkpoint_base(requests.sparkSession)
-    return parsed.checkpoint(eager=True)
+    return _checked(requests).where(F.col("reason").isNull()).drop("date", "reason").checkpoint()
+
+
+def _trips_of_weeks(trips: DataFrame, valid: DataFrame) -> DataFrame:
+    """Trips of the requested weeks. Their keys, at most one per calendar week, prune the stored partitions."""
+    return trips.where(F.col("week_year").isin([r.week_year for r in valid.select("week_year").distinct().collect()]))
 
 
 def _summary_columns(n: Column, g: Column) -> list[Column]:
@@ -133,129 +115,74 @@ def _in_cell_range(degrees: Column) -> Column:
     return F.greatest(F.least(degrees, F.lit(2.0**31 - 1)), F.lit(-(2.0**31)))
 
 
-def _candidate_cells(asked: DataFrame, cells: DataFrame) -> DataFrame:
-    """(request, week, lon, lat) for every cell of the request's week inside its envelope.
+def _areas(asked: DataFrame) -> DataFrame:
+    """Each distinct (week, box) once, named by its smallest request, with the tiles of latitudes that it covers.
 
-    A polygon at most ``MAX_SPAN`` degrees wide is expanded to its integer
-    longitudes and equi-joined to the week's cells on (week, lon), so only
-    cells in its own columns are compared. A wider polygon (rare: vertices
-    are not range-checked) is matched to all cells of its week instead.
+    A tile spans 2^level degrees, the level being the least at which the polygon's height fits in one tile, so any
+    polygon touches one or two tiles, however tall it is.
     """
-    lo = F.ceil(_in_cell_range(F.col("env.xmin"))).cast("long")
-    hi = F.floor(_in_cell_range(F.col("env.xmax"))).cast("long")
-    narrow = asked.where(hi - lo <= MAX_SPAN).select(
-        "request_id",
+    named = asked.groupBy("week_year", "box").agg(F.min("request_id").alias("area_id"))
+    parsed = named.withColumn("edges", poly.edges_from_text(F.col("box")))
+    spanned = parsed.withColumn("env", poly.envelope_from_edges(F.col("edges"))).select(
         "week_year",
+        "area_id",
+        "edges",
         "env",
-        F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))).alias("lon"),
-    )
-    in_lat = (F.col("lat") >= F.col("env.ymin")) & (F.col("lat") <= F.col("env.ymax"))
-    from_narrow = (
-        narrow.withColumn("lon", F.col("lon").cast("int"))
-        .join(cells, ["week_year", "lon"], "inner")
-        .where(in_lat)
-        .select("request_id", "week_year", "lon", "lat")
-    )
-    wide = asked.where(~(hi - lo <= MAX_SPAN)).select("request_id", "week_year", "env")
-    from_wide = (
-        wide.join(cells, ["week_year"], "inner")
-        .where(in_lat & (F.col("lon") >= F.col("env.xmin")) & (F.col("lon") <= F.col("env.xmax")))
-        .select("request_id", "week_year", "lon", "lat")
+        F.ceil(_in_cell_range(F.col("env.ymin"))).cast("long").alias("south"),
+        F.floor(_in_cell_range(F.col("env.ymax"))).cast("long").alias("north"),
     )
-    return from_narrow.unionByName(from_wide)
+    levelled = spanned.where("south <= north").withColumn("level", F.ceil(F.log2(F.col("north") - F.col("south") + 1)).cast("int"))
+    tiles = F.array_distinct(F.array(_tile(F.col("south"), F.col("level")), _tile(F.col("north"), F.col("level"))))
+    return levelled.withColumn("tile", F.explode(tiles))
 
 
-def _edge_bands(asked: DataFrame) -> DataFrame:
-    """(request, lat, edges): the edges of a polygon that reach integer latitude ``lat``.
+def _tile(lat: Column, level: Column) -> Column:
+    return F.floor(lat / F.pow(F.lit(2.0), level)).cast("long")
+
+
+def _strips(flows: DataFrame) -> DataFrame:
+    """Distinct cells of each week as strips: one latitude with its longitudes, at most ``STRIP`` degrees of them."""
+    ends = F.array(F.struct(F.col("o_lon").alias("lon"), F.col("o_lat").alias("lat")), F.struct(F.col("d_lon").alias("lon"), F.col("d_lat").alias("lat")))
+    cells = flows.select("week_year", F.inline(ends)).distinct()
+    return cells.groupBy("week_year", "lat", F.floor(F.col("lon") / STRIP).alias("part")).agg(F.collect_list("lon").alias("lons"))
 
-    Only those edges can put a cell of that latitude on the boundary or be
-    crossed by its ray, so each cell is tested against a handful of edges
-    instead of the whole ring. Polygons over ``MAX_SPAN`` degrees tall keep
-    their full edge list under a null latitude.
-    """
-    lo_env = F.ceil(_in_cell_range(F.col("env.ymin"))).cast("long")
-    hi_env = F.floor(_in_cell_range(F.col("env.ymax"))).cast("long")
-    short = asked.where(hi_env - lo_env <= MAX_SPAN).select("request_id", F.explode("edges").alias("e"))
-    lo = F.ceil(_in_cell_range(F.least(F.col("e.y1"), F.col("e.y2")))).cast("long")
-    hi = F.floor(_in_cell_range(F.greatest(F.col("e.y1"), F.col("e.y2")))).cast("long")
-    banded = (
-        short.select(
-            "request_id",
-            "e",
-            F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))).alias("lat"),
-        )
-        .groupBy("request_id", F.col("lat").cast("int").alias("lat"))
-        .agg(F.collect_list("e").alias("edges"))
-    )
-    tall = asked.where(~(hi_env - lo_env <= MAX_SPAN)).select(
-        "request_id", F.lit(None).cast("int").alias("lat"), "edges"
-    )
-    return banded.unionByName(tall)
+
+def _cells_in_areas(areas: DataFrame, strips: DataFrame, planar: bool) -> DataFrame:
+    """(area, lon, lat, pos) of every cell of the area's week that is inside its polygon or on the boundary."""
+    levels = areas.select("week_year", "level").distinct()
+    tiled = strips.join(levels, "week_year").withColumn("tile", _tile(F.col("lat"), F.col("level")))
+    met = areas.join(tiled, ["week_year", "level", "tile"]).where(F.col("lat").between(F.col("south"), F.col("north")))
+    position = poly.cell_position_planar if planar else poly.cell_position
+    near = F.filter("lons", lambda lon: (lon >= F.col("env.xmin")) & (lon <= F.col("env.xmax")))
+    reaching = F.filter("edges", lambda e: F.col("lat").between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
+    rows = met.select("week_year", "area_id", "lat", near.alias("lons"), reaching.alias("edges"))
+    placed = F.transform("lons", lambda lon: F.struct(lon.alias("lon"), position(lon, F.col("lat"), F.col("edges")).alias("pos")))
+    return rows.select("week_year", "area_id", "lat", F.inline(placed)).where("pos > 0")
 
 
 def _box_part(valid: DataFrame, trips: DataFrame, planar: bool = False) -> DataFrame:
-    asked = valid.where(~_empty(F.col("box"))).select("request_id", "box", "week_year", "edges", "env")
-    weeks = asked.select("week_year").distinct()
-    groups = (
-        trips.join(weeks, "week_year", "left_semi")
-        .groupBy("week_year", *GROUP_KEY)
+    asked = valid.where(~_empty(F.col("box"))).select("request_id", "box", "week_year")
+    # The hour plays no part in containment, so trips are reduced to flows between cells first.
+    flows = (
+        trips.groupBy("week_year", *GROUP_KEY)
         .agg(F.count(F.lit(1)).alias("trips_count"))
-    )
-    cells = (
-        groups.select("week_year", F.col("trunc_origin_coord.lon").alias("lon"), F.col("trunc_origin_coord.lat").alias("lat"))
-        .union(
-            groups.select(
-                "week_year",
-                F.col("trunc_destination_coord.lon").alias("lon"),
-                F.col("trunc_destination_coord.lat").alias("lat"),
-            )
-        )
-        .distinct()
-    )
-    position = poly.cell_position_planar if planar else poly.cell_position
-    candidates = _candidate_cells(asked, cells)
-    bands = _edge_bands(asked)
-    banded = candidates.join(bands.where(F.col("lat").isNotNull()), ["request_id", "lat"], "inner")
-    tall = candidates.join(bands.where(F.col("lat").isNull()).drop("lat"), ["request_id"], "inner")
-    positioned = (
-        banded.unionByName(tall)
-        .select(
-            "request_id",
+        .groupBy(
             "week_year",
-            "lon",
-            "lat",
-            position(F.col("lon"), F.col("lat"), F.col("edges")).alias("pos"),
+            F.col("trunc_origin_coord.lon").alias("o_lon"),
+            F.col("trunc_origin_coord.lat").alias("o_lat"),
+            F.col("trunc_destination_coord.lon").alias("d_lon"),
+            F.col("trunc_destination_coord.lat").alias("d_lat"),
         )
-        .where(F.col("pos") > 0)
-    )
-    o = positioned.select(
-        "request_id",
-        "week_year",
-        F.col("lon").alias("o_lon"),
-        F.col("lat").alias("o_lat"),
-        F.col("pos").alias("o_pos"),
-    )
-    d = positioned.select(
-        "request_id",
-        F.col("lon").alias("d_lon"),
-        F.col("lat").alias("d_lat"),
-        F.col("pos").alias("d_pos"),
-    )
-    flat_groups = groups.select(
-        "week_year",
-        F.col("trunc_origin_coord.lon").alias("o_lon"),
-        F.col("trunc_origin_coord.lat").alias("o_lat"),
-        F.col("trunc_destination_coord.lon").alias("d_lon"),
-        F.col("trunc_destination_coord.lat").alias("d_lat"),
-        "trips_count",
-    )
-    kept = (
-        flat_groups.join(o, ["week_year", "o_lon", "o_lat"], "inner")
-        .join(d, ["request_id", "d_lon", "d_lat"], "inner")
-        .where(F.col("o_pos") + F.col("d_pos") >= 3)
-    )
-    per_request = kept.groupBy("request_id").agg(F.count(F.lit(1)).alias("g"), F.sum("trips_count").alias("n"))
-    answered = asked.select("request_id", "box", "week_year").join(per_request, "request_id", "left")
+        .agg(F.count(F.lit(1)).alias("g"), F.sum("trips_count").alias("n"))
+        .checkpoint()
+    )
+    cells = _cells_in_areas(_areas(asked), _strips(flows), planar).checkpoint()
+    o = cells.select("week_year", "area_id", F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"), F.col("pos").alias("o_pos"))
+    d = cells.select("area_id", F.col("lon").alias("d_lon"), F.col("lat").alias("d_lat"), F.col("pos").alias("d_pos"))
+    kept = flows.join(o, ["week_year", "o_lon", "o_lat"]).join(d, ["area_id", "d_lon", "d_lat"]).where("o_pos + d_pos >= 3")
+    per_area = kept.groupBy("area_id").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
+    named = asked.groupBy("week_year", "box").agg(F.min("request_id").alias("area_id")).join(per_area, "area_id")
+    answered = asked.join(named, ["week_year", "box"], "left")
     return answered.select(
         "request_id",
         F.lit("box").alias("area_kind"),
@@ -273,8 +200,7 @@ def weekly_area_report(requests: DataFrame, trips: DataFrame) -> DataFrame:
     zeros. Invalid requests give no row; see ``validate_area_requests``.
     """
     valid = _valid_requests(requests)
-    weeks = valid.select("week_year").distinct()
-    trips = trips.join(weeks, "week_year", "left_semi")
+    trips = _trips_of_weeks(trips, valid)
     return _region_part(valid, trips).unionByName(_box_part(valid, trips))
 
 
@@ -287,5 +213,4 @@ def contain_invalid_polygons(requests: DataFrame, trips: DataFrame) -> DataFrame
     the even-odd count over all rings. Same columns as ``weekly_area_report``.
     """
     valid = _valid_requests(requests)
-    weeks = valid.select("week_year").distinct()
-    return _box_part(valid, trips.join(weeks, "week_year", "left_semi"), planar=True)
+    return _box_part(valid, _trips_of_weeks(trips, valid), planar=True)

@@ -24,8 +24,7 @@ def classify_cells_in_polygon(trips: DataFrame, box: str | poly.Polygon) -> Data
     Cells are deduplicated first, so the edge loop runs once per distinct
     cell rather than once per trip.
     """
-    polygon = box if isinstance(box, poly.Polygon) else poly.parse_polygon(box)
-    edges = poly.edges_literal(polygon)
+    edges = poly.edges_literal(poly.as_polygon(box))
     cells = distinct_cells(trips)
     return cells.select(
         "lon",
