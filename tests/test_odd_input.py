@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tripgrid.functions.points import parse_point
+from tripgrid.functions.points import point_numbers
 from tripgrid.functions.time import parse_request_date, parse_trip_time
 from tripgrid.operators.enrich import enrich_trips
 from tripgrid.operators.requests import weekly_area_report
@@ -28,7 +28,7 @@ def test_no_line_break_after_values(spark):
     rows = spark.createDataFrame([("2026-01-14 10:00:00", "POINT (1 2)", "2026-1-5")], "t string, p string, d string")
     broken = rows.select(*[F.concat(c, F.lit("\n")).alias(c) for c in rows.columns])
     for frame, valid in ((rows, True), (broken, False)):
-        row = frame.select(parse_trip_time(F.col("t")), parse_point(F.col("p")), parse_request_date(F.col("d"))).first()
+        row = frame.select(parse_trip_time(F.col("t")), F.get(point_numbers(F.col("p")), F.lit(0)), parse_request_date(F.col("d"))).first()
         assert [v is not None for v in row] == [valid] * 3
 
 

@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
+from tests.conftest import duck_rows
 from tripgrid.operators import approx, groups, regions, requests
+from tripgrid.plans import reports
+from tripgrid.plans.oracle import TRIP_LENGTH_BY_REGION_SQL
 from tripgrid.schema import TRIP_SCHEMA
 from tripgrid.sources import tripdata
 
@@ -139,3 +142,17 @@ def test_approximate_reports_are_within_bounds(spark, data_dir):
             assert region not in heavy
     for region, e in heavy.items():
         assert abs(e - counts[region]) <= 0.01 * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trip_lengths_match_sql(spark, data_dir, scale):
+    got = {r.region: tuple(r)[1:] for r in reports.trip_length_by_region(spark, f"{data_dir}/{scale}").collect()}
+    want = {r[0]: r[1:] for r in duck_rows(f"{data_dir}/{scale}", TRIP_LENGTH_BY_REGION_SQL)}
+    assert got.keys() == want.keys()
+    for region, row in want.items():
+        assert got[region] == pytest.approx(row, abs=1e-4)
+
+
+def test_heavy_regions_read_the_trips_once(spark, data_dir):
+    plan = approx.approx_top_regions(tripdata.valid_trips(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan()
+    assert "trip_rows" not in plan.toString()  # only the merged summary is left to read

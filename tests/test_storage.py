@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripgrid.plans.storage import ingest_trip_files
-from tripgrid.schema import TRIP_COLUMNS
+from tripgrid.schema import POINT_COLUMNS, TRIP_COLUMNS, crs_of
 from tripgrid.sources import csv, tables
 from tripgrid.streaming import ingest, views
 
@@ -84,6 +84,32 @@ def test_ingest_appends_and_quarantines(spark, tmp_path):
     assert Counter(r.reason for r in q) == Counter({"bad_destination": 2, "bad_time": 2})
 
 
+def test_named_table_shows_valid_trips_only(spark, tmp_path):
+    write_files(str(tmp_path / "in"))
+    table, name = str(tmp_path / "trips"), "named_trips.trips"
+    for loads in (1, 2):
+        ingest_trip_files(spark, f"{tmp_path}/in/*/*", table, name)
+        assert spark.table(name).columns == TRIP_COLUMNS
+        assert spark.table(name).count() == 6 * loads
+    assert {r.partition for r in spark.sql(f"SHOW PARTITIONS {name}").collect()} == {
+        "week_year=02_2026", "week_year=52_2025", "week_year=00_2026", "week_year=12_2026"
+    }
+    described = {r.column_name: (r.position, r.srid, r.filled_rows) for r in tables.describe_trips(spark, name).collect()}
+    assert described["region"] == (1, None, 8) and described["trunc_origin_coord"] == (6, 4326, 12)
+    assert dict(crs_of(tables.scan_trips(spark, table))) == dict.fromkeys(POINT_COLUMNS, 4326)
+    spark.sql(f"DROP TABLE {name}")  # the files stay
+    tables.create_trips_table(spark, table, name)
+    assert spark.table(name).count() == 12
+
+
+def test_archive_takes_the_last_file_too(spark, tmp_path):
+    (path,) = write_files(str(tmp_path / "inbox"), {"a b.csv": FILES["a.csv"]})
+    dirs = [str(tmp_path / d) for d in ("trips", "checkpoint", "archive")]
+    ingest.ingest_and_archive(spark, f"{tmp_path}/inbox/*", *dirs)
+    assert not os.path.exists(path) and os.path.exists(dirs[2] + path)
+    assert tables.scan_trips(spark, dirs[0]).count() == 3
+
+
 def test_scan_prunes_to_one_week(spark, tmp_path):
     write_files(str(tmp_path / "in"))
     table = str(tmp_path / "trips")

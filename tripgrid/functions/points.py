@@ -1,11 +1,8 @@
 """Point text parsing, whole-degree grid cells and GeoJSON rendering.
 
-The helpers come in two forms. ``point_number`` extracts one coordinate and
-is meant to be materialised as its own column; ``point_of`` and ``cell_of``
-then build structs from those columns. Keeping the steps in separate
-projections means each regular expression runs once per row instead of once
-per reference. ``parse_point`` and ``snap_cell`` compose the steps for
-one-off use.
+The helpers are meant to be materialised as columns of their own, one step
+after the other, so that each regular expression runs once per row instead of
+once per reference.
 """
 
 from __future__ import annotations
@@ -18,18 +15,20 @@ from pyspark.sql import functions as F
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # POINT in any case, optional spaces, then "(lon lat)" and nothing else.
-POINT_PATTERN = rf"^(?i:POINT) *\(({NUMBER}) +({NUMBER})\)\z"
+POINT_PATTERN = rf"^(?i:POINT) *\(({NUMBER} +{NUMBER})\)\z"
+
+EARTH_RADIUS_KM = 6371.0088
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
 
-def point_number(text: Column, axis: int) -> Column:
-    """Coordinate ``axis`` (1 = lon, 2 = lat) of POINT text as a double.
+def point_numbers(text: Column) -> Column:
+    """First and last element: longitude and latitude of POINT text, found by one match; null for other text.
 
-    Text that is not a two-number POINT yields an empty match and so null.
+    A single space splits without a regular expression; further spaces leave nulls in between.
     """
-    return F.regexp_extract(text, POINT_PATTERN, axis).try_cast("double")
+    return F.split(F.regexp_extract(text, POINT_PATTERN, 1), " ").try_cast("array<double>")
 
 
 def is_finite(x: Column) -> Column:
@@ -65,23 +64,14 @@ def fits_cell(x: Column) -> Column:
     return F.coalesce(F.abs(F.bround(x, 0) + F.lit(0.5)) <= F.lit(2147483647.5), F.lit(False))
 
 
-def point_fits_cell(text: Column) -> Column:
-    """True when POINT text parses to two numbers that both fit a cell."""
-    return fits_cell(point_number(text, 1)) & fits_cell(point_number(text, 2))
-
-
 def parse_point(text: Column) -> Column:
     """``struct<lon double, lat double>`` of WKT ``POINT (lon lat)`` text, else null.
 
     Three numbers, one number, EMPTY, NaN, infinity, decimal commas and other
     geometry types give null, as does a number too large to be finite.
     """
-    return point_of(point_number(text, 1), point_number(text, 2))
-
-
-def snap_cell(point: Column) -> Column:
-    """Whole-degree cell of a point: each axis rounded, exact halves to even."""
-    return cell_of(rounded_axis(point["lon"]), rounded_axis(point["lat"]))
+    numbers = point_numbers(text)
+    return point_of(F.element_at(numbers, 1), F.element_at(numbers, -1))
 
 
 def cell_geojson(cell: Column) -> Column:
@@ -92,3 +82,12 @@ def cell_geojson(cell: Column) -> Column:
             F.array(cell["lon"], cell["lat"]).alias("coordinates"),
         )
     )
+
+
+def great_circle_km(a: Column, b: Column) -> Column:
+    """Length of the shortest way between two points on a sphere of the earth's mean radius."""
+    lat_a, lat_b = F.radians(a["lat"]), F.radians(b["lat"])
+    north = F.sin(F.radians(b["lat"] - a["lat"]) / 2)
+    east = F.sin(F.radians(b["lon"] - a["lon"]) / 2)
+    share = north * north + F.cos(lat_a) * F.cos(lat_b) * (east * east)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(share, F.lit(1.0))))

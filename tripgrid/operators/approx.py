@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.operators.groups import GROUP_KEY
+from tripgrid.sources.tables import checkpoint_base
 
 # Relative standard deviation of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
@@ -64,12 +65,12 @@ def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
 
 def _partition_summary(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        summary, total = pd.Series(dtype="int64"), 0
         for batch in batches:
             counts = batch["region"].value_counts()
+            total += len(batch)
             summary = _misra_gries(summary.add(counts, fill_value=0).astype("int64"), k)
-        if len(summary):
-            yield pd.DataFrame({"region": summary.index.astype(str), "c": summary.values.astype("int64")})
+        yield pd.DataFrame({"region": [None, *summary.index], "c": [total, *summary]})
 
     return summarise
 
@@ -83,14 +84,12 @@ def approx_top_regions(trips: DataFrame, phi: float = 0.05, epsilon: float = 0.0
     k = int(math.ceil(2.0 / epsilon))
     regions = trips.where(F.col("region").isNotNull()).select("region")
     summaries = regions.mapInPandas(_partition_summary(k), "region string, c long")
-    merged = summaries.groupBy("region").agg(F.sum("c").alias("c"))
-    # Merging the partition summaries: subtract the (k+1)-th largest counter.
-    cut = F.coalesce(
-        merged.orderBy(F.col("c").desc()).limit(k + 1).select(F.min("c")).scalar(), F.lit(0)
-    )
-    n_kept = merged.select(F.count(F.lit(1))).scalar()
-    cut = F.when(n_kept > k, cut).otherwise(F.lit(0))
-    estimated = merged.select("region", (F.col("c") - cut).alias("est_trips"))
-    total = trips.where(F.col("region").isNotNull()).select(F.count(F.lit(1))).scalar()
-    threshold = (F.lit(phi) - F.lit(epsilon) / 2) * total
-    return estimated.where(F.col("est_trips") >= threshold).select("region", F.col("est_trips").cast("long"))
+    # One pass over the trips; what follows reads the merged summary, whose row without a region holds N.
+    checkpoint_base(trips.sparkSession)
+    merged = summaries.groupBy("region").agg(F.sum("c").alias("c")).checkpoint()
+    total = merged.where(F.col("region").isNull()).select("c").scalar()
+    counters = merged.where(F.col("region").isNotNull())
+    # Merging the partition summaries: subtract the (k+1)-th largest counter, if there are so many.
+    cut = counters.orderBy(F.col("c").desc()).offset(k).limit(1).select("c").scalar()
+    estimated = counters.select("region", (F.col("c") - F.coalesce(cut, F.lit(0))).alias("est_trips"))
+    return estimated.where(F.col("est_trips") >= (F.lit(phi) - F.lit(epsilon) / 2) * total)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgrid.functions.stats import rounded_mean
 from tripgrid.functions.time import micros_since_epoch_ntz
 from tripgrid.operators.enrich import REASON, rejection_reason
+from tripgrid.operators.groups import GROUP_KEY
 from tripgrid.schema import RAW_COLUMNS
 
 # A trip is late when it started more than this long before its drop.
@@ -122,16 +124,54 @@ def repeated_trip_rows(lines: DataFrame) -> DataFrame:
 def week_partition_sizes(trips: DataFrame) -> DataFrame:
     """Per week: trips, distinct non-null regions and share of all trips.
 
-    The grand total is a scalar subquery, so no row is moved to one task.
+    The total is summed over the weeks' counts, one row per calendar week.
     """
-    total = trips.select(F.count(F.lit(1))).scalar()
     per_week = trips.groupBy("week_year").agg(
         F.count(F.lit(1)).alias("trips"),
         F.countDistinct("region").alias("regions"),
     )
+    total = F.sum("trips").over(Window.partitionBy(F.lit(0)))
     return per_week.select("week_year", "trips", "regions", (F.col("trips") / total).alias("share"))
 
 
 def new_weeks(trips: DataFrame, known_weeks: DataFrame) -> DataFrame:
     """Distinct week keys of a batch that the table does not have yet."""
     return trips.select("week_year").distinct().join(known_weeks.select("week_year"), "week_year", "left_anti")
+
+
+def copied_drops(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Listed drops with lines, and whether an earlier drop has the same ones: ``file_id``, ``copied``.
+
+    Drops are compared by the number of their lines and two sums of 64-bit hashes, which don't depend on order.
+    """
+    line = F.to_json(F.struct("line_no", *RAW_COLUMNS))
+    prints = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.xxhash64(line).cast("decimal(20,0)")).alias("print1"),
+        F.sum(F.xxhash64(F.lit(1), line).cast("decimal(20,0)")).alias("print2"),
+    )
+    same = Window.partitionBy("lines", "print1", "print2").orderBy("dropped_at", "file_id")
+    listed = prints.join(files.select("file_id", "dropped_at"), "file_id")
+    return listed.select("file_id", (F.row_number().over(same) > 1).alias("copied"))
+
+
+def weekly_avg_without_copied_drops(trips_with_file: DataFrame, copies: DataFrame) -> DataFrame:
+    """Weekly average and trips of each region and week that copied drops inflate, with and without the copies."""
+    marked = trips_with_file.where(F.col("region").isNotNull()).join(copies, "file_id")
+    groups = marked.groupBy("region", "week_year", *GROUP_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("copied")).alias("once")
+    )
+    totals = groups.groupBy("region", "week_year").agg(
+        F.sum("n").alias("total_trips"),
+        F.count(F.lit(1)).alias("g"),
+        F.sum("once").alias("total_trips_once"),
+        F.count_if(F.col("once") > 0).alias("g_once"),
+    )
+    return totals.where("total_trips > total_trips_once").select(
+        "region",
+        "week_year",
+        "total_trips",
+        rounded_mean(F.col("total_trips"), F.col("g")).alias("weekly_avg"),
+        "total_trips_once",
+        rounded_mean(F.col("total_trips_once"), F.col("g_once")).alias("weekly_avg_once"),
+    )

@@ -22,33 +22,23 @@ BAD_ORIGIN = "bad_origin"
 BAD_DESTINATION = "bad_destination"
 REASON = "reason"
 
-def reason_of_line() -> Column:
-    """The first failing check of a raw line, computed from its text columns.
-
-    Each column is parsed once inside this expression, so a filter on it
-    stays compact when Catalyst pushes it down to the scan.
-    """
-    return (
-        F.when(time.parse_trip_time(F.col("datetime")).isNull(), F.lit(BAD_TIME))
-        .when(~points.point_fits_cell(F.col("origin_coord")), F.lit(BAD_ORIGIN))
-        .when(~points.point_fits_cell(F.col("destination_coord")), F.lit(BAD_DESTINATION))
-    )
-
-
 def _with_parts(raw: DataFrame) -> DataFrame:
     """Add the parsed time, the four parsed coordinates and the reason.
 
-    The reason is computed from the parsed columns, each referenced once, so
-    every regular expression runs once per row here and a filter on the
-    reason that Catalyst pushes below this projection stays compact.
+    The matches come out of a generator of one row. Catalyst moves filters below a projection, and with them a copy
+    of each expression, but not below a generator; so each text is matched once per line.
     """
-    parts = raw.select(
-        "*",
+    matches = F.struct(
         time.parse_trip_time(F.col("datetime")).alias("_t"),
-        points.point_number(F.col("origin_coord"), 1).alias("_o_lon"),
-        points.point_number(F.col("origin_coord"), 2).alias("_o_lat"),
-        points.point_number(F.col("destination_coord"), 1).alias("_d_lon"),
-        points.point_number(F.col("destination_coord"), 2).alias("_d_lat"),
+        points.point_numbers(F.col("origin_coord")).alias("_o"),
+        points.point_numbers(F.col("destination_coord")).alias("_d"),
+    )
+    parts = raw.select("*", F.inline(F.array(matches))).select(
+        "*",
+        F.element_at("_o", 1).alias("_o_lon"),
+        F.element_at("_o", -1).alias("_o_lat"),
+        F.element_at("_d", 1).alias("_d_lon"),
+        F.element_at("_d", -1).alias("_d_lat"),
     )
     reason = (
         F.when(F.col("_t").isNull(), F.lit(BAD_TIME))
@@ -133,7 +123,7 @@ def rejection_reason(raw: DataFrame) -> DataFrame:
     bad_origin, bad_destination (not a finite two-number POINT, or a cell
     outside int range). A null region or source is not a reason.
     """
-    return raw.select("*", reason_of_line().alias(REASON))
+    return _with_parts(raw).select(*raw.columns, REASON)
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:

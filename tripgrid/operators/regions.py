@@ -7,9 +7,14 @@ its own unless a report says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tripgrid.functions.points import great_circle_km
 from tripgrid.schema import TRIP_COLUMNS
 
 
@@ -114,3 +119,66 @@ def region_week_totals(trips: DataFrame) -> DataFrame:
 def hourly_profile_by_region(trips: DataFrame) -> DataFrame:
     """Trips per (region, hour of day) over all weeks."""
     return trips.groupBy("region", "trip_hour").agg(F.count(F.lit(1)).alias("trips"))
+
+
+@F.pandas_udf(T.StringType())
+def _plain_name(names: pd.Series) -> pd.Series:
+    return names.map(lambda n: unicodedata.normalize("NFC", n.strip(" ")).lower())
+
+
+def region_name_variants(trips: DataFrame) -> DataFrame:
+    """Region texts that differ from another one only in case, outer spaces or Unicode form, with the commonest one.
+
+    Reports match region names exactly, so they miss the trips of such variants. Python sees each text once.
+    """
+    texts = trips.where(F.col("region").isNotNull()).groupBy("region").agg(F.count(F.lit(1)).alias("trips"))
+    same = Window.partitionBy(_plain_name(F.col("region")))
+    return texts.select(
+        "region",
+        "trips",
+        F.min(F.struct(-F.col("trips"), "region")).over(same)["region"].alias("main_region"),
+        F.sum("trips").over(same).alias("name_trips"),
+        F.count(F.lit(1)).over(same).alias("_texts"),
+    ).where("_texts > 1").drop("_texts")
+
+
+def silent_feed_days(trips: DataFrame) -> DataFrame:
+    """Runs of days without a trip between the first and last day on which a source reported from a region."""
+    pair = ["region", "datasource"]
+    days = trips.dropna(subset=pair).select(*pair, F.to_date("trip_datetime").alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy(*pair).orderBy("day"))
+    gaps = days.withColumn("before", before).withColumn("days", F.date_diff("day", "before") - 1).where("days > 0")
+    return gaps.select(*pair, F.date_add("before", 1).alias("first_day"), F.date_sub("day", 1).alias("last_day"), "days")
+
+
+def trip_length_by_region(trips: DataFrame) -> DataFrame:
+    """Trips, mean and exact median great-circle length in km of each region, of trips with both ends on the globe.
+
+    The median is found without gathering a region in one task: lengths are counted per whole kilometre first, and
+    only the kilometres that hold the middle are looked at closely.
+    """
+    ends = [F.col("origin_coord"), F.col("destination_coord")]
+    on_globe = F.lit(True)
+    for end in ends:
+        on_globe = on_globe & (F.abs(end["lon"]) <= 180) & (F.abs(end["lat"]) <= 90)
+    lengths = trips.where(on_globe).select("region", great_circle_km(*ends).alias("km"))
+    counted = lengths.groupBy("region", "km").agg(F.count(F.lit(1)).alias("n")).withColumn("whole", F.floor("km"))
+    per_km = counted.groupBy("region", "whole").agg(F.sum("n").alias("n"), F.sum(F.col("km") * F.col("n")).alias("sum_km"))
+    region = Window.partitionBy("region")
+    placed = per_km.select(
+        F.col("region").alias("_region"),
+        F.col("whole").alias("_whole"),
+        F.col("n").alias("_n"),
+        (F.sum("n").over(region.orderBy("whole")) - F.col("n")).alias("shorter"),
+        F.sum("n").over(region).alias("trips"),
+        (F.sum("sum_km").over(region) / F.sum("n").over(region)).alias("mean_km"),
+    ).withColumns({"low": F.expr("(trips + 1) div 2"), "high": F.expr("trips div 2 + 1")})
+    middle = placed.where("shorter < high and shorter + _n >= low")
+    close = counted.join(middle, F.col("region").eqNullSafe(F.col("_region")) & (F.col("whole") == F.col("_whole")))
+    upto = F.col("shorter") + F.sum("n").over(Window.partitionBy("region", "whole").orderBy("km"))
+    ranked = close.withColumn("upto", upto)
+
+    def at(rank: str) -> Column:
+        return F.min(F.when(F.col("upto") >= F.col(rank), F.col("km")))
+
+    return ranked.groupBy("region", "trips", "mean_km").agg(((at("low") + at("high")) / 2).alias("median_km"))

@@ -239,6 +239,55 @@ GROUP BY region, origin_coord, destination_coord, datetime, datasource
 HAVING count(*) >= 2"""
 
 # Every query with an oracle, by name.
+REGION_NAME_VARIANTS_SQL = _with("""
+, texts AS (
+  SELECT region, lower(nfc_normalize(trim(region, ' '))) AS name, count(*) AS trips
+  FROM trips WHERE region IS NOT NULL GROUP BY ALL
+),
+names AS (
+  SELECT name, first(region ORDER BY trips DESC, region) AS main_region, sum(trips) AS name_trips
+  FROM texts GROUP BY name HAVING count(*) > 1
+)
+SELECT region, trips, main_region, name_trips FROM texts JOIN names USING (name)""")
+
+SILENT_FEED_DAYS_SQL = _with("""
+, days AS (
+  SELECT DISTINCT region, datasource, CAST(trip_datetime AS DATE) AS day
+  FROM trips WHERE region IS NOT NULL AND datasource IS NOT NULL
+),
+span AS (SELECT region, datasource, min(day) AS a, max(day) AS b FROM days GROUP BY ALL),
+silent AS (
+  SELECT region, datasource, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span
+  EXCEPT SELECT * FROM days
+),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY region, datasource ORDER BY day) AS INTEGER) AS run FROM silent)
+SELECT region, datasource, min(day), max(day), count(*) FROM runs GROUP BY region, datasource, run""")
+
+TRIP_LENGTH_BY_REGION_SQL = _with("""
+, lengths AS (
+  SELECT region, 2 * 6371.0088 * asin(least(1, sqrt(
+    pow(sin(radians(dlat - olat) / 2), 2) + cos(radians(olat)) * cos(radians(dlat)) * pow(sin(radians(dlon - olon) / 2), 2)))) AS km
+  FROM trips WHERE greatest(abs(olon), abs(dlon)) <= 180 AND greatest(abs(olat), abs(dlat)) <= 90
+)
+SELECT region, count(*), avg(km), median(km) FROM lengths GROUP BY region""")
+
+WEEKLY_AVG_WITHOUT_COPIED_DROPS_SQL = _with(f"""
+, contents AS (
+  SELECT file_id, list((line_no, region, origin_coord, destination_coord, datetime, datasource) ORDER BY line_no) AS content
+  FROM trip_rows GROUP BY file_id
+),
+copies AS (
+  SELECT file_id, row_number() OVER (PARTITION BY content ORDER BY dropped_at, file_id) > 1 AS copied
+  FROM contents JOIN trip_files USING (file_id)
+),
+sizes AS (
+  SELECT region, week_year, count(*) AS n, count(*) FILTER (NOT copied) AS once
+  FROM trips JOIN copies USING (file_id) WHERE region IS NOT NULL
+  GROUP BY region, week_year, trip_hour, o_lon, o_lat, d_lon, d_lat
+)
+SELECT region, week_year, sum(n), {_avg('sum(n)', 'count(*)')}, sum(once), {_avg('sum(once)', 'count(*) FILTER (once > 0)')}
+FROM sizes GROUP BY region, week_year HAVING sum(n) > sum(once)""")
+
 ORACLE_SQL = {
     "weekly_avg_by_region": WEEKLY_AVG_BY_REGION_SQL,
     "split_invalid_trips": SPLIT_INVALID_TRIPS_SQL,
@@ -265,4 +314,7 @@ ORACLE_SQL = {
     "weeks_created_per_file": WEEKS_CREATED_PER_FILE_SQL,
     "late_trip_rows": LATE_TRIP_ROWS_SQL,
     "repeated_trip_rows": REPEATED_TRIP_ROWS_SQL,
+    "region_name_variants": REGION_NAME_VARIANTS_SQL,
+    "silent_feed_days": SILENT_FEED_DAYS_SQL,
+    "weekly_avg_without_copied_drops": WEEKLY_AVG_WITHOUT_COPIED_DROPS_SQL,
 }

@@ -183,6 +183,23 @@ def contain_invalid_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.contain_invalid_polygons(tripdata.area_requests(spark, tables_dir), enrich_trips(spark, tables_dir))
 
 
+def region_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.region_name_variants(enrich_trips(spark, tables_dir))
+
+
+def silent_feed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.silent_feed_days(enrich_trips(spark, tables_dir))
+
+
+def trip_length_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.trip_length_by_region(enrich_trips(spark, tables_dir))
+
+
+def weekly_avg_without_copied_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    copies = drops.copied_drops(tripdata.trip_lines(spark, tables_dir), tripdata.trip_files(spark, tables_dir))
+    return drops.weekly_avg_without_copied_drops(tripdata.valid_trips_with_keys(spark, tables_dir), copies)
+
+
 def repeated_file_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drops.repeated_file_drops(tripdata.trip_files(spark, tables_dir))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.schema import WGS84_SRID, crs_of, tag_crs
+from tripgrid.schema import crs_of
 from tripgrid.sources import tables
 from tripgrid.sources.csv import bind_columns_by_name
 from tripgrid.sources.tripdata import trip_lines, valid_trips
@@ -67,8 +67,14 @@ def quarantine_rejected_rows_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def tag_crs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tag the point columns as WGS 84, write, read back and report the tags found."""
-    path = tables.shared_work_dir(spark) + "/tagged"
-    tag_crs(valid_trips(spark, tables_dir), WGS84_SRID).write.mode("overwrite").partitionBy("week_year").parquet(path)
-    found = crs_of(spark.read.parquet(path))
-    return spark.createDataFrame(found, "column_name string, srid int")
+    """Write trips to a stored table and report the reference system found on its point columns."""
+    path = tables.shared_work_dir(spark) + "/trips"
+    tables.write_weekly_partitions(valid_trips(spark, tables_dir), path)
+    return spark.createDataFrame(crs_of(spark.read.parquet(path)), "column_name string, srid int")
+
+
+def load_named_table(spark: SparkSession, lines: DataFrame, path: str, name: str) -> DataFrame:
+    """Create the named trip table if absent, append the lines to it and describe its columns as SQL users see them."""
+    tables.create_trips_table(spark, path, name)
+    tables.append_trips(tables.stored_rows(lines), path, name)
+    return tables.describe_trips(spark, name)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripgrid.operators.enrich import REASON, parse_lines
-from tripgrid.schema import RAW_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA, conform_trips
+from tripgrid.schema import RAW_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA, conform_trips, crs_of, tag_crs
 
 REJECTED_PARTITION = "__rejected__"
 QUARANTINE = "quarantine"
@@ -45,7 +45,8 @@ STORED_SCHEMA = T.StructType(
 STREAM_LOG_DIR = "_spark_metadata"
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -53,7 +54,7 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _jvm_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -139,7 +140,8 @@ def write_weekly_partitions(df: DataFrame, path: str) -> None:
     _refuse_stream_folder(spark, path)
     stored = df if QUARANTINE in df.columns else to_stored(df)
     (
-        stored.hint("rebalance", "week_year")
+        tag_crs(stored)
+        .hint("rebalance", "week_year")
         .sortWithinPartitions("week_year", "region")
         .write.mode("append")
         .partitionBy("week_year")
@@ -147,34 +149,59 @@ def write_weekly_partitions(df: DataFrame, path: str) -> None:
     )
 
 
-def create_trips_table(spark: SparkSession, path: str, name: str | None = None) -> str | None:
+def create_trips_table(spark: SparkSession, path: str, name: str | None = None) -> None:
     """Create the empty week-partitioned table at ``path``; safe to repeat.
 
     With ``name`` (``db.table``), the namespace and a catalog table over the
-    folder are created too, if absent.
+    folder are created too, if absent. That table has the nine trip columns,
+    tagged with their reference system, and knows week partitions only, so SQL
+    on the name never sees a rejected line.
     """
-    p, fs = _jvm_path(spark, path)
-    if not fs.exists(p):
-        fs.mkdirs(p)
-    if name:
-        if "." in name:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_SCHEMA.fields)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (week_year) LOCATION '{path}'"
-        )
-    return name
+    p, fs = hadoop_path(spark, path)
+    fs.mkdirs(p)
+    if not name:
+        return
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    if not spark.catalog.tableExists(name):
+        # Only the writer takes column tags along, and only to an empty folder.
+        empty = tag_crs(spark.createDataFrame([], TRIP_SCHEMA))
+        empty.write.partitionBy("week_year").option("path", shared_work_dir(spark)).saveAsTable(name)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        _register_weeks(spark, path, name)
+
+
+def _register_weeks(spark: SparkSession, path: str, name: str) -> None:
+    """Make every stored week, but not the quarantine, a partition of the named table."""
+    pattern, fs = hadoop_path(spark, f"{path.rstrip('/')}/week_year=*")
+    weeks = {f.getPath().getName().split("=", 1)[1] for f in fs.globStatus(pattern) or []} - {REJECTED_PARTITION}
+    if weeks:
+        parts = " ".join(f"PARTITION (week_year='{w}')" for w in sorted(weeks))
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
+        spark.catalog.refreshTable(name)
 
 
 def append_trips(df: DataFrame, path: str, name: str | None = None) -> None:
     """Append a batch to an existing table, keeping every duplicate.
 
     Columns are matched by name (``conform_trips``), never by position. With a
-    catalog ``name`` the table's partition list is refreshed after the write.
+    catalog ``name`` new weeks become visible through it after the write.
     """
     write_weekly_partitions(df, path)
     if name:
-        df.sparkSession.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        _register_weeks(df.sparkSession, path, name)
+
+
+def describe_trips(spark: SparkSession, name: str) -> DataFrame:
+    """Columns of a named trip table: place from 1, reference system, and rows with a value."""
+    table = spark.table(name)
+    srids = dict(crs_of(table))
+    filled = table.agg(*[F.count(c).alias(c) for c in table.columns])
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"), F.lit(srids.get(c)).cast("int").alias("srid"), F.col(c).alias("filled_rows"))
+        for i, c in enumerate(table.columns, 1)
+    ]
+    return filled.select(F.inline(F.array(*columns)))
 
 
 def scan_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -184,7 +211,7 @@ def scan_trips(spark: SparkSession, path: str) -> DataFrame:
     prunes the reserved partition before any file is opened.
     """
     stored = spark.read.schema(STORED_SCHEMA).parquet(path)
-    return stored.where(F.col("week_year") != F.lit(REJECTED_PARTITION)).select(*TRIP_COLUMNS)
+    return tag_crs(stored.where(F.col("week_year") != F.lit(REJECTED_PARTITION)).select(*TRIP_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
