@@ -18,3 +18,9 @@ def test_job_matches_sql(spark, data_dir, name, scale):
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+
+
+def test_flagship_in_a_week_with_trips(spark, data_dir):
+    rows = reports.weekly_avg_by_region(spark, f"{data_dir}/sf0.1").collect()
+    assert as_multiset(rows) == as_multiset(duck_rows(f"{data_dir}/sf0.1", ORACLE_SQL["weekly_avg_by_region"]))
+    assert rows[0].count_trips > 0
