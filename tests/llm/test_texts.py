@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +148,20 @@ def test_language_model_beats_word_counts(spark, docs):
     assert all(r.n_known == 0 and r.train_tokens == 0 and math.isfinite(r.score) for r in unknown)
 
 
+def test_every_feature_learns_from_all_its_tokens():
+    """Features that occur once or twice in 5,000 tokens move by the same rule as common ones."""
+    rng = np.random.default_rng(3)
+    rows, outcome, p = rng.integers(0, 4000, (2, 5000)), rng.integers(0, 4, 5000), np.array([0.1, 0.2, 0.3, 0.4])
+    weights, seen = np.zeros((language_model.FEATURES, 4), np.float32), np.zeros(language_model.FEATURES, np.float32)
+    language_model.Softmax(rows, outcome, weights, np.log(p).astype(np.float32)).update(seen)
+    wanted = np.zeros(weights.shape)
+    for own in rows:
+        for feature, times in Counter(own.tolist()).items():
+            observed, expected = np.bincount(outcome[own == feature], minlength=4), times * p
+            wanted[feature] += np.clip(language_model.STEP * (observed - expected) / (expected + language_model.DAMPING), -1, 1)
+    assert np.allclose(weights, wanted, atol=1e-5) and (seen == np.bincount(rows.ravel(), minlength=len(seen))).all()
+
+
 def test_bpe_equals_the_tokenizers_library(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(bpe.default_vocabulary())

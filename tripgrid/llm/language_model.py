@@ -113,39 +113,44 @@ class Softmax:
     bias: np.ndarray  # one row for all tokens, or one for each group
     group: np.ndarray | None = None
 
-    def log_p(self, at: slice) -> np.ndarray:
-        """Log-probabilities of all outcomes for some of the tokens."""
+    def scores(self, at: slice) -> np.ndarray:
+        """Sums of the active weights of all outcomes for some of the tokens."""
         scores = self.weights[self.rows[0, at]]
         for rows in self.rows[1:]:
             scores += self.weights[rows[at]]
         scores += self.bias if self.group is None else self.bias[self.group[at]]
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
         return scores
 
+    def blocks(self) -> Iterator[slice]:
+        """All tokens, in blocks that fit a processor's cache."""
+        return (slice(start, start + 4096) for start in range(0, len(self.outcome), 4096))
+
     def log_p_of_outcomes(self) -> np.ndarray:
         found = np.empty(len(self.outcome), np.float32)
-        for start in range(0, len(found), 4096):  # blocks that fit a processor's cache
-            at = slice(start, start + 4096)
-            log_p = self.log_p(at)
-            found[at] = log_p[np.arange(len(log_p)), self.outcome[at]]
+        for at in self.blocks():
+            scores = self.scores(at)
+            found[at] = scores[np.arange(len(scores)), self.outcome[at]] - np.log(np.exp(scores).sum(axis=1))
         return found
 
     def update(self, seen: np.ndarray) -> None:
         """Move the weights along the gradient of the log-likelihood, observed minus expected counts, scaled by its
-        curvature. Observed counts are of all tokens; the mean expectation of a feature is that of every 8th."""
-        p = np.exp(self.log_p(slice(None, None, 8)))
-        width = p.shape[1]
-        for rows in self.rows:
-            observed = np.bincount(rows * width + self.outcome, minlength=FEATURES * width).reshape(FEATURES, width)
-            some = rows[::8]
-            order = np.argsort(some, kind="stable")
-            starts = np.flatnonzero(np.diff(some[order], prepend=-1))
-            own = some[order][starts]
-            mean = np.add.reduceat(p[order], starts) / np.diff(starts, append=len(some))[:, None]
-            times = observed[own].sum(axis=1)
-            expected = mean * times[:, None]
-            self.weights[own] += np.clip(STEP * (observed[own] - expected) / (expected + DAMPING), -1, 1)
-            seen[own] += times
+        curvature. Both counts are of all tokens, so every feature that occurs is updated."""
+        width = self.weights.shape[1]
+        expected = np.zeros((len(self.rows), *self.weights.shape), np.float32)
+        for at in self.blocks():
+            p = np.exp(self.scores(at))
+            p /= p.sum(axis=1, keepdims=True)
+            for rows, sums in zip(self.rows[:, at], expected, strict=True):
+                order = np.argsort(rows)
+                found = rows[order]
+                starts = np.flatnonzero(np.diff(found, prepend=-1))
+                sums[found[starts]] += np.add.reduceat(p[order], starts)
+        for rows, sums in zip(self.rows, expected, strict=True):
+            times = np.bincount(rows, minlength=FEATURES)
+            own = np.flatnonzero(times)
+            observed = np.bincount(rows * width + self.outcome, minlength=FEATURES * width).reshape(FEATURES, width)[own]
+            self.weights[own] += np.clip(STEP * (observed - sums[own]) / (sums[own] + DAMPING), -1, 1)
+            seen[own] += times[own]
 
 
 def both_softmaxes(model: Model, tokens: Tokens, symbols: np.ndarray, classes: np.ndarray) -> tuple[Softmax, Softmax]:
