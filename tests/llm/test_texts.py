@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -187,3 +188,15 @@ def test_licences(spark):
     docs = spark.createDataFrame([(i, t, "clash") for i, (t, _) in enumerate(rows)], "doc_id long, text string, licences string")
     found = {r.doc_id: r.licences for r in licences.licences(docs).collect()}
     assert found == {i: wanted for i, (_, wanted) in enumerate(rows)}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", "-- ", ";; ", "% ", "> "])
+def test_licences_in_comments_of_any_width(spark, mark):
+    grant, condition = licences.SENTENCES["mit-grant"], licences.SENTENCES["mit-condition"] + "."
+    rows = []
+    for width in range(20, 100, 7):
+        lines = ["Copyright (c) 2020 Somebody", "", *textwrap.wrap(grant, width), "", *textwrap.wrap(condition, width)]
+        rows.append((width, "\n".join(mark + line for line in lines)))
+    rows.append((0, mark + "Nothing here is\n" + mark + "released under the MIT License"))
+    found = {r.width: r.licences for r in licences.licences(spark.createDataFrame(rows, "width long, text string")).collect()}
+    assert found == {width: ["MIT"] if width else [] for width, _ in rows}

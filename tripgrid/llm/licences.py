@@ -6,6 +6,8 @@ tried from the strictest down, and the first that fits names the licence. Everyt
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,14 +66,25 @@ RULES = [
 ]
 #: Every known sentence has one of these words, so texts and sentences without any need no closer look.
 KEYWORDS = ("licen", "permission", "redistribution", "warranty", "unencumbered", "reserved")
-#: Sentences end at a mark before white space, or at a line end unless the next line goes on in lower case.
-_END = r"""(?<=[.!?;])\s+|\n(?![ \t]*(?:[#*]+|//)?[ \t]*[a-z"(])"""
+#: Marks that begin a line of a comment or quotation in common languages.
+_LINE_MARKS = r"""(?m)^[ \t]*(?:(?:[#*;%>|!]+|/[/*]+|--+|<!--|\(\*|["'](?=[ \t])|(?:dnl|rem|REM)(?=[ \t]))[ \t]*)?"""
+
+
+def normal_text(text: Column) -> Column:
+    """Lower-case letters, digits and inner dots, all else one space, and a line end where a sentence may begin or end:
+    after its mark, or at a line end unless the next line goes on in lower case."""
+    for pattern, new in (
+        (r"\r\n?", "\n"), (_LINE_MARKS, ""), (r"(?<=[.!?;])[ \t]+", "\n"), (r"""(?<![.!?;\n])\n(?=[a-z"(])""", " "),
+    ):
+        text = F.regexp_replace(text, pattern, new)
+    text = F.lower(text)
+    for pattern, new in ((r"\.(?![0-9])", " "), (r"[^a-z0-9.\n]+", " "), (r" ?\n[ \n]*", "\n")):
+        text = F.regexp_replace(text, pattern, new)
+    return F.trim(text)
 
 
-def normal_sentence(text: Column) -> Column:
-    """Lower-case letters, digits and inner dots; all else is one space. List numbers at the start are dropped."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"(?:[^a-z0-9.]|\.(?![0-9]))+", " "))
-    return F.regexp_replace(plain, r"^[0-9]{1,2} ", "")
+def _one_line(text: Column) -> Column:
+    return F.translate(text, "\n", " ")
 
 
 def _has_keyword(text: Column) -> Column:
@@ -88,13 +101,13 @@ def licences(docs: DataFrame, text: str = "text") -> DataFrame:
     Both are empty arrays where nothing is known, as for null and empty texts. Columns of these names are replaced.
     """
     spark = docs.sparkSession
-    forms = spark.createDataFrame(list(SENTENCES.items()), "id string, text string").select("id", normal_sentence(F.col("text")).alias("form"))
+    forms = spark.createDataFrame(list(SENTENCES.items()), "id string, text string").select("id", _one_line(normal_text(F.col("text"))).alias("form"))
     ids = {row["form"]: row["id"] for row in forms.collect()}
-    longest = 2 * max(map(len, SENTENCES.values()))
-    # Comment marks and line breaks may stretch a sentence, but not to twice its length.
-    body = F.when(_has_keyword(F.col(text)), F.col(text)).otherwise("")
-    sentences = F.filter(F.split(body, _END), lambda s: (F.char_length(s) <= longest) & _has_keyword(s))
-    known = F.filter(F.transform(sentences, normal_sentence), lambda s: s.isin(list(ids)))
+    # A sentence begins and ends where one may, and its lines may be broken anywhere between. List numbers may lead.
+    anywhere = "|".join(re.escape(form).replace(r"\ ", r"\s") for form in sorted(ids, key=len, reverse=True))
+    pattern = rf"\n(?:[0-9]{{1,2}}\s)?({anywhere})(?=\n)"
+    body = F.when(_has_keyword(F.col(text)), F.concat(F.lit("\n"), normal_text(F.col(text)), F.lit("\n"))).otherwise("")
+    known = F.transform(F.regexp_extract_all(body, F.lit(pattern), F.lit(1)), _one_line)
     names = F.create_map(*[F.lit(part) for pair in ids.items() for part in pair])
     found = docs.select(F.struct(*[c for c in docs.columns if c not in ("sentence_ids", "licences")]).alias("_doc"), known.alias("_known"))
     found = found.withColumn("sentence_ids", F.transform("_known", lambda s: F.element_at(names, s)))
