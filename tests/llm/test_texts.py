@@ -200,3 +200,26 @@ def test_licences_in_comments_of_any_width(spark, mark):
     rows.append((0, mark + "Nothing here is\n" + mark + "released under the MIT License"))
     found = {r.width: r.licences for r in licences.licences(spark.createDataFrame(rows, "width long, text string")).collect()}
     assert found == {width: ["MIT"] if width else [] for width, _ in rows}
+
+
+def test_stated_licences(spark):
+    """Headings, plain statements, identifiers and standard notices, in wordings made up for the test."""
+    free = "{} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\nLicense as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    rows = [
+        ("This project is licensed under the MIT License", ["MIT"]), ("# MIT License\n\nCopyright (c) 2020 Somebody", ["MIT"]),
+        ("Foo is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", ["MIT"]),
+        ("License: MIT", ["MIT"]), ("Released under GPLv2+.", ["GPL-2.0-or-later"]), ("MIT", []), ("This is not licensed under the MIT License.", []),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]), ("SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1-only"]),
+        (free.format("This library", "Lesser", "2.1"), ["LGPL-2.1-or-later"]), (free.format("Foo Bar", "Affero", "3"), ["AGPL-3.0-or-later"]),
+        (free.format("This program", "", "2"), ["GPL-2.0-or-later"]), (free.format("This program", "", "3"), ["GPL-3.0-or-later"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991", ["GPL-2.0-only"]), ("Text.\nCC0 1.0 Universal", ["CC0-1.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        ("All content is available under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]), ("Licensed under CC BY 2.0", ["CC-BY-2.0"]),
+        ("This code is made available under the Eclipse Public License 2.0", ["EPL-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.licences(docs).collect()}
+    assert {rows[i][0]: v for i, v in found.items()} == dict(rows)
+    after = spark.createDataFrame([("A short line.\nThis work is licensed under the GNU General Public License, version 3.",)], "text string")
+    assert licences.licences(after).first().sentence_ids == ["gpl3-notice"]

@@ -11,6 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgrid.llm.licence_names import FAMILIES, NAMES, NOTICES
 from tripgrid.llm.tables import read_table
 
 #: Known sentences by id, as published in the licences and in common notices.
@@ -51,6 +52,7 @@ RULES = [
     ("Apache-2.0", "apache", ["apache-notice"]),
     ("Apache-2.0", "apache", ["apache-spdx"]),
     ("GPL-3.0-or-later", "gpl", ["gpl-free", "gpl-warranty"]),
+    ("GPL-3.0-or-later", "gpl", ["gpl-free"]),
     ("GPL-3.0-or-later", "gpl", ["gpl3-spdx"]),
     ("GPL-3.0-only", "gpl", ["gpl3-notice"]),
     ("BSD-3-Clause", "bsd", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
@@ -64,8 +66,18 @@ RULES = [
     ("Unlicense", "unlicense", ["unlicense"]),
     ("all-rights-reserved", "reserved", ["reserved"]),
 ]
+#: Sentences that state a licence by its name or a standard notice have the id of that licence, as in stated:mit.
+_STATED = {f"stated:{licence.lower()}": licence for licence in {**NAMES, **NOTICES}}
+RULES[-1:-1] = [(licence, FAMILIES.get(licence, licence), [name]) for name, licence in _STATED.items()]
+#: What may stand before and after the name of a licence in a sentence that states it (normal text).
+_SUBJECT = r"(?:(?:(?!(?:not?|neither|none|nothing|never|if|unless|when)\s)[a-z0-9.]+ ){1,8}?(?:is|are) )?"
+_BEFORE = rf"(?:{_SUBJECT}(?:free\ssoftware\s)?(?:made\s)?(?:licensed|released|distributed|available|published|provided)\sunder\s(?:the\s(?:terms|conditions)\sof\s)?(?:the\s|an?\s)?|(?:spdx\slicense\sidentifier|license)\s(?:the\s)?)"
+_AFTER = r"(?:\ssee\s(?:the\s)?(?:(?:license|copying|md|txt)\s)+(?:file\s)?for\s(?:more\s)?(?:details|information))?"
 #: Every known sentence has one of these words, so texts and sentences without any need no closer look.
-KEYWORDS = ("licen", "permission", "redistribution", "warranty", "unencumbered", "reserved")
+KEYWORDS = (
+    "licen", "permission", "redistribution", "warranty", "unencumbered", "reserved", "gpl", "creative commons", "cc by", "cc-by", "cc0", "bsd", "apache", "mpl", "free software",
+)
+_UNDER = r"(?:released|distributed|available|published|provided)[^a-z0-9]+under"
 #: Marks that begin a line of a comment or quotation in common languages.
 _LINE_MARKS = r"""(?m)^[ \t]*(?:(?:[#*;%>|!]+|/[/*]+|--+|<!--|\(\*|["'](?=[ \t])|(?:dnl|rem|REM)(?=[ \t]))[ \t]*)?"""
 
@@ -78,7 +90,14 @@ def normal_text(text: Column) -> Column:
     ):
         text = F.regexp_replace(text, pattern, new)
     text = F.lower(text)
-    for pattern, new in ((r"\.(?![0-9])", " "), (r"[^a-z0-9.\n]+", " "), (r" ?\n[ \n]*", "\n")):
+    for pattern, new in (
+        (r"https?://(?:www\.)?", ""), (r"(?<=[0-9])\+", " or later "), (r"\.(?![0-9])", " "), (r"[^a-z0-9.\n]+", " "), (r" ?\n[ \n]*", "\n"),
+        # Versions: "GPLv3", "v. 3", "Version 3.0" and "3" are the same.
+        (r"(?<=gpl)v?(?=[0-9])", " "), (r"(?<=[ \n])v(?:ersion)?[ \n]?(?=[0-9])", ""), (r"(?<=[0-9])\.0(?![.0-9])", ""),
+        # Names that differ from one project to the next.
+        (r"(?<![^\n])(?:[a-z0-9.]+ ){1,8}?is\sfree\ssoftware\s(?=you\s)", "this program is free software "),
+        (r"(?<![^\n])neither (?:[a-z0-9.]+ ){1,20}?nor\sthe\snames\sof\s(?:its|their|any)\scontributors", "neither the name of the copyright holder nor the names of its contributors"),
+    ):
         text = F.regexp_replace(text, pattern, new)
     return F.trim(text)
 
@@ -89,7 +108,7 @@ def _one_line(text: Column) -> Column:
 
 def _has_keyword(text: Column) -> Column:
     lowered = F.lower(text)
-    found = F.lit(False)
+    found = lowered.rlike(_UNDER)
     for word in KEYWORDS:
         found |= F.contains(lowered, F.lit(word))
     return found
@@ -101,23 +120,35 @@ def licences(docs: DataFrame, text: str = "text") -> DataFrame:
     Both are empty arrays where nothing is known, as for null and empty texts. Columns of these names are replaced.
     """
     spark = docs.sparkSession
-    forms = spark.createDataFrame(list(SENTENCES.items()), "id string, text string").select("id", _one_line(normal_text(F.col("text"))).alias("form"))
-    ids = {row["form"]: row["id"] for row in forms.collect()}
+    # Full sentences, and names of licences, which may follow a phrase such as "is licensed under". Bare identifiers must.
+    rows = [("", name, text) for name, text in SENTENCES.items()]
+    rows += [("", f"stated:{licence.lower()}", text) for licence, texts in NOTICES.items() for text in texts]
+    rows += [("name", f"stated:{licence.lower()}", text) for licence, texts in NAMES.items() for text in texts]
+    rows += [("identifier", f"stated:{licence.lower()}", licence) for licence in NAMES]
+    forms = spark.createDataFrame(rows, "kind string, id string, text string").select("kind", "id", _one_line(normal_text(F.col("text"))).alias("form"))
+    ids: dict[str, str] = {}
+    by_kind: dict[str, set[str]] = {"": set(), "name": set(), "identifier": set()}
+    for row in forms.collect():
+        ids.setdefault(row["form"], row["id"])
+        by_kind[row["kind"]].add(row["form"])
+    full, named, identifiers = ("|".join(re.escape(f).replace(r"\ ", r"\s") for f in sorted(by_kind[k], key=lambda f: (-len(f), f))) for k in by_kind)
     # A sentence begins and ends where one may, and its lines may be broken anywhere between. List numbers may lead.
-    anywhere = "|".join(re.escape(form).replace(r"\ ", r"\s") for form in sorted(ids, key=len, reverse=True))
-    pattern = rf"\n(?:[0-9]{{1,2}}\s)?({anywhere})(?=\n)"
+    pattern = rf"\n(?:[0-9]{{1,2}}\s)?((?:{full})(?=\n)|(?:the\s)?(?:{named})(?=\n)|{_BEFORE}(?:{named}|{identifiers})(?={_AFTER}\n))"
     body = F.when(_has_keyword(F.col(text)), F.concat(F.lit("\n"), normal_text(F.col(text)), F.lit("\n"))).otherwise("")
+    # Each licence of an SPDX expression is stated by itself.
+    body = F.regexp_replace(body, r" (?:or|and) (?!later)(?<=\nspdx license identifier [^\n]{1,120})", "\nspdx license identifier ")
     known = F.transform(F.regexp_extract_all(body, F.lit(pattern), F.lit(1)), _one_line)
     names = F.create_map(*[F.lit(part) for pair in ids.items() for part in pair])
     found = docs.select(F.struct(*[c for c in docs.columns if c not in ("sentence_ids", "licences")]).alias("_doc"), known.alias("_known"))
-    found = found.withColumn("sentence_ids", F.transform("_known", lambda s: F.element_at(names, s)))
+    found = found.withColumn("sentence_ids", F.transform("_known", lambda s: F.coalesce(F.element_at(names, s), F.element_at(names, F.regexp_replace(s, f"^(?:{_BEFORE}|the )", "")))))
     line = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
     families: dict[str, Column] = {}
     for licence, family, order in reversed(RULES):
         fits = F.col("_line").rlike("(?s)" + ".*".join(f" {name} " for name in order))
         families[family] = F.when(fits, F.lit(licence)).otherwise(families.get(family, F.lit(None)))
     matched = F.array_compact(F.array(*[families[family] for family in dict.fromkeys(r[1] for r in RULES)]))
-    return found.withColumn("_line", line).select("_doc.*", "sentence_ids", matched.alias("licences"))
+    licences_of = F.when(F.size("sentence_ids") > 0, F.array_distinct(matched)).otherwise(F.array().cast("array<string>"))
+    return found.withColumn("_line", line).select("_doc.*", "sentence_ids", licences_of.alias("licences"))
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
