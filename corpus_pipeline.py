@@ -34,7 +34,7 @@ def keep_by_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return near_duplicates(docs).where("kept").select(docs.columns)
+    return near_duplicates(docs).where("first").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripgrid.llm import bpe, language_model, licences, near_duplicates, quality_model, quality_rules
 from tripgrid.llm.words import word_blocks
 
@@ -112,6 +113,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_keys_repeat_or_are_null(spark):
+    same, near = filler(60), filler(60) + " tail"
+    rows = [(7, same), (7, same), (None, same), (9, near), *[(None, filler(50, 3))] * 5, (4, filler(50, 8)), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([(7, same), (None, filler(50, 3)), (4, filler(50, 8)), (None, None), (None, "")])
+
+
 def test_crowds_of_near_copies_lose_no_link(spark, monkeypatch):
     """Copies with three changed words each: bands far above the limit are compared in blocks."""
     monkeypatch.setattr(near_duplicates, "CROWD", 4)

@@ -159,11 +159,12 @@ def _links_of_crowds(crowds: DataFrame, texts: DataFrame, size: int, percent: in
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents linked by a similarity (Jaccard, over distinct shingles of `size` words) of percent or more.
 
-    Returns the columns of docs with n_shingles, component_id (the smallest key in the group) and kept, true for the
-    document with that key (and rows that repeat it). A-Z count as a-z. A text with fewer words is one shingle; null,
-    empty and blank texts have none, are linked with nothing and kept.
+    Returns the columns of docs with n_shingles, component_id (the smallest key in the group), kept, true for the
+    document with that key (and rows that repeat it), and first, true for exactly one row of each group, also where keys
+    repeat or are null. A-Z count as a-z. A text with fewer words is one shingle; null, empty and blank texts have none,
+    are linked with nothing, kept and first.
     """
-    columns = [c for c in docs.columns if c not in ("n_shingles", "component_id", "kept")]
+    columns = [c for c in docs.columns if c not in ("n_shingles", "component_id", "kept", "first")]
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*columns).alias("_doc"), F.col(text).alias("_text"))
     names = ["n_shingles", "_set_a", "_set_b", "_sketch_a", "_sketch_b", "_bands"]
 
@@ -178,8 +179,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
 
     by_set = ["n_shingles", "_set_a", "_set_b"]
     own_key = F.col(f"_doc.{key}")
+    place = F.struct(own_key.isNull().alias("null"), own_key.alias("key"), "_row")  # rows in order of keys, null last
     classes = saved(
-        table.where("n_shingles > 0").groupBy(*by_set).agg(F.min("_row").alias("node"), F.min(own_key).alias("_key"))
+        table.where("n_shingles > 0").groupBy(*by_set).agg(F.min("_row").alias("node"), F.min(own_key).alias("_key"), F.min(place).alias("_first"))
     )
     nodes = table.join(classes.select(F.col("node").alias("_row")), "_row", "leftsemi")
     texts = table.select(F.col("_row").alias("node"), F.col(f"_doc.{text}").alias("text"))
@@ -203,11 +205,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     components = saved(connected_components(links.unionByName(rest)))
 
     classes = classes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = classes.groupBy("component").agg(F.min("_key").alias("component_id"))
-    classes = classes.join(smallest, "component").select(*by_set, "component", "component_id")
+    smallest = classes.groupBy("component").agg(F.min("_key").alias("component_id"), F.min("_first")["_row"].alias("_first"))
+    classes = classes.drop("_first").join(smallest, "component").select(*by_set, "component", "component_id", "_first")
     grouped = table.select("_row", "_doc", *by_set).join(classes, by_set, "left")
     grouped = grouped.withColumn("component_id", F.when(F.col("n_shingles") == 0, own_key).otherwise(F.col("component_id")))
-    return grouped.select("_doc.*", "n_shingles", "component_id", own_key.eqNullSafe(F.col("component_id")).alias("kept"))
+    first = (F.col("n_shingles") == 0) | (F.col("_row") == F.col("_first"))
+    return grouped.select("_doc.*", "n_shingles", "component_id", own_key.eqNullSafe(F.col("component_id")).alias("kept"), first.alias("first"))
 
 
 def _candidates(members: DataFrame, others: DataFrame) -> DataFrame:
