@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -130,3 +131,50 @@ def _cut(offsets: np.ndarray, data: np.ndarray, begin: int, stop: int, block: in
             return end + int(spaces[0]) + 1
         end += block
     return row_end
+
+
+def all_words(column: pa.Array, lower: bool = True) -> Words:
+    """The words of a whole column at once. For columns of a known size, such as those of small_batches."""
+    parts = list(word_blocks(column, lower=lower))
+    if not parts:
+        return Words(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32))
+    return Words(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("row", "code", "ending")))
+
+
+def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
+    """A code for each window of so many consecutive codes, equal for equal windows."""
+    if len(codes) < width:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power_table(_BASE, len(codes))[: len(codes)], out=sums[1:])
+    inverse = _power_table(pow(_BASE, -1, 1 << 64), len(codes))
+    return mix((sums[width:] - sums[:-width]) * inverse[: len(codes) - width + 1])
+
+
+def small_batches(batch: pa.RecordBatch, text: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch after about so many bytes of text. Rows stay whole, however long their texts are."""
+    offsets, _ = text_buffers(batch[text])
+    cuts = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // size)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
+def join_words(column: pa.Array, row: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """Each text's kept words, joined by one space. row and keep have one value for each word of the column."""
+    ends = np.cumsum(np.bincount(row, minlength=len(column)))
+    offsets, data = text_buffers(column)
+    start, joined = 0, []
+    for own, end in enumerate(ends.tolist()):
+        words = data[offsets[own] : offsets[own + 1]].tobytes().split()  # splits at the same bytes as word_blocks
+        mask = keep[start:end]
+        joined.append(b" ".join(words if mask.all() else compress(words, mask.tolist())))
+        start = end
+    return pa.array(joined, pa.binary()).cast(pa.string())
+
+
+def spans(row: np.ndarray, rows: int, columns: dict[str, np.ndarray]) -> pa.Array:
+    """A list of structs for each of so many rows, from values that are sorted by row."""
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))]).astype(np.int32)
+    items = pa.StructArray.from_arrays([pa.array(v.astype(np.int64)) for v in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(offsets), items)
