@@ -19,15 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tripgrid.llm.tables import read_table, saved
 from tripgrid.llm.words import all_words, join_words, small_batches, spans, window_codes
 
-#: Text in a slice of documents, and text whose windows fall into one bucket.
-SLICE_BYTES, BUCKET_BYTES = 8 << 20, 16 << 20
+#: Text in a slice of documents, and text whose windows fall into one bucket. The exchange has a row for each slice and
+#: bucket, so both may be larger where executors have more memory and text is counted in hundreds of terabytes.
+SLICE_BYTES, BUCKET_BYTES = 3 << 20, 32 << 20
 #: What a slice asks of a bucket: which of its sorted codes other slices have too. asks marks the codes that need an answer.
 QUESTION = "slice long, bucket int, n int, codes binary, asks binary"
 RESULT = "n_words long, n_removed long, repeats array<struct<start: long, length: long>>, kept_text string"
+RESULT_NAMES = ["n_words", "n_removed", "repeats", "kept_text"]
 
 
 def _pack(docs: DataFrame, text: str) -> DataFrame:
@@ -60,6 +63,11 @@ def _bits(data: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(data, np.uint8), count=n).astype(bool)
 
 
+def _asked(questions: Iterator[dict]) -> pa.Table:
+    kinds = {"slice": pa.int64(), "bucket": pa.int32(), "n": pa.int32(), "codes": pa.binary(), "asks": pa.binary()}
+    return pa.Table.from_pylist(list(questions), pa.schema(list(kinds.items())))
+
+
 def _found_elsewhere(questions: DataFrame, kind: type) -> DataFrame:
     """Answers to the questions of slices: for each bucket, one bit for each asked code, set if another slice has it."""
 
@@ -82,10 +90,10 @@ def _found_elsewhere(questions: DataFrame, kind: type) -> DataFrame:
 class _Slice:
     """The words of some documents, their anchors and the passages around these."""
 
-    def __init__(self, row: dict, text: str, length: int, bits: int):
-        self.number, self.length, self.bits, self.block = row["slice"], length, bits, (length + 1) // 2
-        self.docs = next(iter(pa.ipc.open_stream(row["docs"])))
-        self.words = all_words(self.docs[text], lower=False)
+    def __init__(self, number: int, docs: pa.BinaryScalar, length: int, bits: int):
+        self.number, self.length, self.bits, self.block = number, length, bits, (length + 1) // 2
+        self.docs = next(iter(pa.ipc.open_stream(docs.as_buffer())))
+        self.words = all_words(self.docs["_text"], lower=False)
         heads = np.flatnonzero(np.diff(self.words.row, prepend=-1))
         place = np.arange(len(self.words.row)) - np.repeat(heads, np.diff(heads, append=len(self.words.row)))
         start, code = self._windows(self.block)
@@ -111,11 +119,11 @@ class _Slice:
                 own = codes[low:high].astype(kind)  # the first bits are those of the bucket
                 yield {"slice": self.number, "bucket": bucket, "n": high - low, "codes": _deflate(own), "asks": np.packbits(marks[low:high]).tobytes()}
 
-    def _answered(self, codes: np.ndarray, asked: np.ndarray, answers: list[dict] | None, shift: int) -> np.ndarray:
+    def _answered(self, codes: np.ndarray, asked: np.ndarray, answers: list[dict], shift: int) -> np.ndarray:
         """Those of the asked codes that occur again, in another slice or in this one (codes holds them all, sorted)."""
         found = [codes[1:][codes[1:] == codes[:-1]]]
         buckets = asked >> np.uint64(shift) if shift < 64 else np.zeros(len(asked), np.uint64)
-        for one in answers or []:
+        for one in answers:
             low, high = np.searchsorted(buckets, one["bucket"], "left"), np.searchsorted(buckets, one["bucket"], "right")
             found.append(asked[low:high][_bits(one["found"], high - low)])
         return np.concatenate(found)
@@ -123,7 +131,7 @@ class _Slice:
     def probe_questions(self) -> Iterator[dict]:
         return self._questions(np.unique(self.probes), np.unique(self.block_code), np.uint32)
 
-    def passages(self, anchors: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+    def passages(self, anchors: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         """Starts and codes of the passages that hold a block found again."""
         again = self._answered(np.sort(self.probes), np.unique(self.block_code), anchors, 32)
         hits = self.block_start[np.isin(self.block_code, again)]
@@ -134,12 +142,12 @@ class _Slice:
         own = np.cumsum(near)[start] > 0
         return start[own], code[own]
 
-    def passage_questions(self, anchors: list[dict] | None) -> Iterator[dict]:
+    def passage_questions(self, anchors: list[dict]) -> Iterator[dict]:
         codes = np.unique(self.passages(anchors)[1])
         return self._questions(codes, codes, np.uint64)
 
-    def cleaned(self, anchors: list[dict] | None, repeats: list[dict] | None) -> pa.RecordBatch:
-        """The documents with their repeats and the text that is left."""
+    def cleaned(self, anchors: list[dict], repeats: list[dict]) -> list[pa.Array]:
+        """For each document, the columns of RESULT."""
         start, code = self.passages(anchors)
         start = start[np.isin(code, self._answered(np.sort(code), np.unique(code), repeats, 64 - self.bits))]
         row, n = self.words.row, len(self.docs)
@@ -153,10 +161,7 @@ class _Slice:
         heads = np.searchsorted(row, np.arange(n))
         found = spans(row[first], n, {"start": first - heads[row[first]], "length": last - first + 1})
         counts = [np.bincount(row, minlength=n), np.bincount(row[removed], minlength=n)]
-        return pa.RecordBatch.from_arrays([*map(pa.array, counts), found, join_words(self.docs["_text"], row, ~removed)], RESULT_NAMES)
-
-
-RESULT_NAMES = ["n_words", "n_removed", "repeats", "kept_text"]
+        return [*map(pa.array, counts), found, join_words(self.docs["_text"], row, ~removed)]
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50, text: str = "text") -> DataFrame:
@@ -174,36 +179,29 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, text: str = "tex
     total = packed.agg(F.sum("size")).first()[0] or 0
     bits = max(0, (total // BUCKET_BYTES).bit_length())
 
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Slice, dict]]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                yield _Slice(row, "_text", length, bits), row
-
-    schema = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("n", pa.int32()), ("codes", pa.binary()), ("asks", pa.binary())])
-
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, _ in slices(batches):
-            yield pa.RecordBatch.from_pylist(list(own.probe_questions()), schema)
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, row in slices(batches):
-            yield pa.RecordBatch.from_pylist(list(own.passage_questions(row["anchors"])), schema)
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, row in slices(batches):
-            result = own.cleaned(row["anchors"], row["again"])
-            yield pa.RecordBatch.from_arrays([own.docs["_doc"], *result.columns], ["_doc", *RESULT_NAMES])
-
-    def answers(questions: DataFrame, kind: type, name: str) -> DataFrame:
-        found = _found_elsewhere(questions, kind)
-        return saved(found.groupBy("slice").agg(F.collect_list(F.struct("bucket", "found")).alias(name)))
-
-    anchors = answers(packed.select("slice", "docs").mapInArrow(probe, QUESTION), np.uint32, "anchors")
-    anchored = packed.select("slice", "docs").join(anchors, "slice", "left")
-    again = answers(anchored.mapInArrow(extend, QUESTION), np.uint64, "again")
-    schema_out = T.StructType([*rows.select("_doc").schema.fields, *T.StructType.fromDDL(RESULT).fields])
-    return anchored.join(again, "slice", "left").mapInArrow(clean, schema_out).select("_doc.*", *RESULT_NAMES)
+        for batch in batches:
+            for number, docs in zip(batch["slice"], batch["docs"], strict=True):
+                yield from _asked(_Slice(number.as_py(), docs, length, bits).probe_questions()).to_batches()
+
+    def extend(own: pa.Table, anchors: pa.Table) -> pa.Table:
+        part = _Slice(own["slice"][0].as_py(), own["docs"][0], length, bits)
+        return _asked(part.passage_questions(anchors.to_pylist()))
+
+    def clean(own: pa.Table, answers: pa.Table) -> pa.Table:
+        part = _Slice(own["slice"][0].as_py(), own["docs"][0], length, bits)
+        anchors, repeats = ([a for a in answers.to_pylist() if a["extended"] == extended] for extended in (False, True))
+        columns = [part.docs["_doc"], *part.cleaned(anchors, repeats)]
+        return pa.Table.from_arrays(columns, ["_doc", *RESULT_NAMES])
+
+    def with_answers(answers: DataFrame) -> PandasCogroupedOps:
+        return packed.select("slice", "docs").groupBy("slice").cogroup(answers.groupBy("slice"))
+
+    anchors = saved(_found_elsewhere(packed.select("slice", "docs").mapInArrow(probe, QUESTION), np.uint32))
+    repeats = saved(_found_elsewhere(with_answers(anchors).applyInArrow(extend, QUESTION), np.uint64))
+    answers = anchors.withColumn("extended", F.lit(False)).unionByName(repeats.withColumn("extended", F.lit(True)))
+    schema = T.StructType([*rows.select("_doc").schema.fields, *T.StructType.fromDDL(RESULT).fields])
+    return with_answers(answers).applyInArrow(clean, schema).select("_doc.*", *RESULT_NAMES)
 
 
 def cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
