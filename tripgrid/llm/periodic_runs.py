@@ -183,7 +183,7 @@ def find_periodic_runs(docs: DataFrame, least: int = 12, text: str = "text") ->
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_batches(batch, "_text", GROUP_BYTES):
+            for part in small_batches(batch, batch["_text"], GROUP_BYTES):
                 words = all_words(part["_text"], lower=False)
                 start, end, period = find_runs(words.code, words.row, least)
                 surplus = np.zeros(len(words.row) + 1, np.int64)

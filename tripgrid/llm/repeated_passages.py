@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,11 +39,12 @@ def _pack(docs: DataFrame, text: str) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_batches(batch, text, SLICE_BYTES):
+            for part in small_batches(batch["_doc"], pc.struct_field(batch["_doc"], text), SLICE_BYTES):
                 out = pa.BufferOutputStream()
-                with pa.ipc.new_stream(out, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                    stream.write_batch(part)
-                yield pa.RecordBatch.from_pylist([{"size": part[text].nbytes, "docs": out.getvalue().to_pybytes()}])
+                stored = pa.RecordBatch.from_arrays([part], ["_doc"])
+                with pa.ipc.new_stream(out, stored.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(stored)
+                yield pa.RecordBatch.from_pylist([{"size": part.nbytes, "docs": out.getvalue().to_pybytes()}])
 
     return saved(docs.mapInArrow(pack, "size long, docs binary").select(F.monotonically_increasing_id().alias("slice"), "size", "docs"))
 
@@ -90,10 +92,11 @@ def _found_elsewhere(questions: DataFrame, kind: type) -> DataFrame:
 class _Slice:
     """The words of some documents, their anchors and the passages around these."""
 
-    def __init__(self, number: int, docs: pa.BinaryScalar, length: int, bits: int):
+    def __init__(self, number: int, docs: pa.BinaryScalar, text: str, length: int, bits: int):
         self.number, self.length, self.bits, self.block = number, length, bits, (length + 1) // 2
-        self.docs = next(iter(pa.ipc.open_stream(docs.as_buffer())))
-        self.words = all_words(self.docs["_text"], lower=False)
+        self.docs = next(iter(pa.ipc.open_stream(docs.as_buffer())))["_doc"]
+        self.texts = pc.struct_field(self.docs, text)
+        self.words = all_words(self.texts, lower=False)
         heads = np.flatnonzero(np.diff(self.words.row, prepend=-1))
         place = np.arange(len(self.words.row)) - np.repeat(heads, np.diff(heads, append=len(self.words.row)))
         start, code = self._windows(self.block)
@@ -161,7 +164,7 @@ class _Slice:
         heads = np.searchsorted(row, np.arange(n))
         found = spans(row[first], n, {"start": first - heads[row[first]], "length": last - first + 1})
         counts = [np.bincount(row, minlength=n), np.bincount(row[removed], minlength=n)]
-        return [*map(pa.array, counts), found, join_words(self.docs["_text"], row, ~removed)]
+        return [*map(pa.array, counts), found, join_words(self.texts, row, ~removed)]
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50, text: str = "text") -> DataFrame:
@@ -170,28 +173,28 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, text: str = "tex
     Words are runs of characters other than space and 0x09-0x0D, compared unchanged. All passages are judged on the input,
     so of several copies none is left. Returns the columns of docs with n_words, n_removed, repeats (the maximal
     stretches removed, as the number of their first word, from 0, and their length) and kept_text (the words left, joined
-    by one space); columns of these names are replaced. Null and blank texts have no words and an empty kept_text.
+    by one space); columns of these names are replaced, so none may hold the text. Null and blank texts have no words and an empty kept_text.
     Repeated rows are copies of each other. Passages are compared by 64-bit codes of their words.
     """
     columns = [c for c in docs.columns if c not in RESULT_NAMES]
-    rows = docs.select(F.struct(*columns).alias("_doc"), F.col(text).alias("_text"))
-    packed = _pack(rows, "_text")
+    rows = docs.select(F.struct(*columns).alias("_doc"))
+    packed = _pack(rows, text)
     total = packed.agg(F.sum("size")).first()[0] or 0
     bits = max(0, (total // BUCKET_BYTES).bit_length())
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, docs in zip(batch["slice"], batch["docs"], strict=True):
-                yield from _asked(_Slice(number.as_py(), docs, length, bits).probe_questions()).to_batches()
+                yield from _asked(_Slice(number.as_py(), docs, text, length, bits).probe_questions()).to_batches()
 
     def extend(own: pa.Table, anchors: pa.Table) -> pa.Table:
-        part = _Slice(own["slice"][0].as_py(), own["docs"][0], length, bits)
+        part = _Slice(own["slice"][0].as_py(), own["docs"][0], text, length, bits)
         return _asked(part.passage_questions(anchors.to_pylist()))
 
     def clean(own: pa.Table, answers: pa.Table) -> pa.Table:
-        part = _Slice(own["slice"][0].as_py(), own["docs"][0], length, bits)
+        part = _Slice(own["slice"][0].as_py(), own["docs"][0], text, length, bits)
         anchors, repeats = ([a for a in answers.to_pylist() if a["extended"] == extended] for extended in (False, True))
-        columns = [part.docs["_doc"], *part.cleaned(anchors, repeats)]
+        columns = [part.docs, *part.cleaned(anchors, repeats)]
         return pa.Table.from_arrays(columns, ["_doc", *RESULT_NAMES])
 
     def with_answers(answers: DataFrame) -> PandasCogroupedOps:
@@ -200,7 +203,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, text: str = "tex
     anchors = saved(_found_elsewhere(packed.select("slice", "docs").mapInArrow(probe, QUESTION), np.uint32))
     repeats = saved(_found_elsewhere(with_answers(anchors).applyInArrow(extend, QUESTION), np.uint64))
     answers = anchors.withColumn("extended", F.lit(False)).unionByName(repeats.withColumn("extended", F.lit(True)))
-    schema = T.StructType([*rows.select("_doc").schema.fields, *T.StructType.fromDDL(RESULT).fields])
+    schema = T.StructType([*rows.schema.fields, *T.StructType.fromDDL(RESULT).fields])
     return with_answers(answers).applyInArrow(clean, schema).select("_doc.*", *RESULT_NAMES)
 
 

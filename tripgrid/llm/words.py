@@ -151,13 +151,13 @@ def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * inverse[: len(codes) - width + 1])
 
 
-def small_batches(batch: pa.RecordBatch, text: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch after about so many bytes of text. Rows stay whole, however long their texts are."""
-    offsets, _ = text_buffers(batch[text])
+def small_batches[T: (pa.RecordBatch, pa.Array)](rows: T, texts: pa.Array, size: int) -> Iterator[T]:
+    """Cut rows after about so many bytes of their texts. Rows stay whole, however long their texts are."""
+    offsets, _ = text_buffers(texts)
     cuts = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // size)) + 1
-    for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+    for start, end in zip([0, *cuts], [*cuts, len(rows)], strict=True):
         if end > start:
-            yield batch.slice(start, end - start)
+            yield rows.slice(start, end - start)
 
 
 def join_words(column: pa.Array, row: np.ndarray, keep: np.ndarray) -> pa.Array:
