@@ -124,8 +124,8 @@ def test_report_answers_boxes_of_any_size(spark):
 def test_report_reads_only_requested_weeks(spark, tmp_path):
     other = trip((5, 5), (6, 6))[:-1] + ("23_2018",)
     write_weekly_partitions(spark.createDataFrame([trip((5, 5), (6, 6)), other], TRIP_SCHEMA), str(tmp_path / "t"))
-    asked = requests._valid_requests(_request(spark, SQUARE))
-    read = requests._trips_of_weeks(scan_trips(spark, str(tmp_path / "t")), asked)
+    asked = requests.valid_requests(_request(spark, SQUARE))
+    read = requests.trips_of_weeks(scan_trips(spark, str(tmp_path / "t")), asked)
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "= 22_2018)" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
 

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tripgrid.plans import storage
 from tripgrid.plans.storage import ingest_trip_files
 from tripgrid.schema import POINT_COLUMNS, TRIP_COLUMNS, crs_of
 from tripgrid.sources import csv, tables
@@ -102,12 +103,95 @@ def test_named_table_shows_valid_trips_only(spark, tmp_path):
     assert spark.table(name).count() == 12
 
 
-def test_archive_takes_the_last_file_too(spark, tmp_path):
-    (path,) = write_files(str(tmp_path / "inbox"), {"a b.csv": FILES["a.csv"]})
+def test_archive_loads_a_name_that_comes_back(spark, tmp_path, monkeypatch):
     dirs = [str(tmp_path / d) for d in ("trips", "checkpoint", "archive")]
+    for runs in (1, 2, 3):
+        (path,) = write_files(str(tmp_path / "inbox"), {"a b.csv": FILES["a.csv"]})
+        ingest.ingest_and_archive(spark, f"{tmp_path}/inbox/*", *dirs)
+        assert not os.path.exists(path)
+        assert len(list((tmp_path / "archive" / "loaded").glob("*/a b.csv"))) == runs
+        assert tables.scan_trips(spark, dirs[0]).count() == 3 * runs
+    write_files(str(tmp_path / "inbox"), {"a b.csv": FILES["a.csv"]})
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):  # stopped before any file is loaded
+        broken.setattr(ingest, "ingest_stream", lambda *_, **__: 1 / 0)
+        ingest.ingest_and_archive(spark, f"{tmp_path}/inbox/*", *dirs)
+    assert len(list((tmp_path / "archive" / "loaded").glob("*/*"))) == 3
     ingest.ingest_and_archive(spark, f"{tmp_path}/inbox/*", *dirs)
-    assert not os.path.exists(path) and os.path.exists(dirs[2] + path)
-    assert tables.scan_trips(spark, dirs[0]).count() == 3
+    assert tables.scan_trips(spark, dirs[0]).count() == 12
+    assert len(list((tmp_path / "archive" / "loaded").glob("*/*"))) == 4
+    write_originals(tmp_path / "more", ["empty.csv"], 0)
+    ingest.ingest_and_archive(spark, f"{tmp_path}/more/*", *dirs)
+    assert not list((tmp_path / "archive" / "loading").glob("*/*")) and not list((tmp_path / "more").glob("*/*"))
+
+
+# Made-up contents of whole files: quoted line ends, CRLF, byte order mark, short and long records, odd headers.
+ORIGINALS = {
+    "quoted.csv": '\ufeffdatetime,"region",destination_coord,x y,origin_coord\r\n'
+    '2026-01-14 08:10:00,"Nord\nStadt, ""Alt""",POINT (1 2),,POINT (3 4)\r\n\r\n'
+    '2026-01-14 08:10:00,"a\x01,\\",POINT (1 2),"",POINT (3 4),more,"and\r\nmore"\r\n'
+    '2026-01-14 08:10:00,"",POINT (1 2)',
+    "no point.csv": "region,datetime,destination_coord\nA,2026-01-01 00:00:00,POINT (1 2)\nB,2026-01-01 00:00:00,POINT (1 2)",
+    "header only.csv": "origin_coord,destination_coord,datetime,datasource",
+    "empty.csv": "",
+    "last.csv": 'origin_coord,destination_coord,datetime,datasource\n"POINT (1 2)","POINT (3 4)","2026-01-14 08:10:00","NA"\n'
+    'POINT (1 2),POINT (3 4),"2026-01-14 08:10:00\n",s\n',
+}
+OUTCOMES = {
+    "quoted.csv": ("loaded", None, 3, 2, 1),
+    "no point.csv": ("missing_columns", "origin_coord", 2, 0, 2),
+    "header only.csv": ("loaded", None, 0, 0, 0),
+    "empty.csv": ("missing_columns", "origin_coord,destination_coord,datetime", 0, 0, 0),
+    "last.csv": ("loaded", None, 2, 1, 1),
+}
+LOADED = Counter([("Nord\nStadt, \"Alt\"", None), ("a\x01,\\", None), (None, "NA")])
+
+
+def write_originals(folder, names, start=1_700_000_000):
+    for i, name in enumerate(names):
+        path = folder / str(start + i) / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(ORIGINALS[name].encode())
+        os.utime(path, (start + i, start + i))
+
+
+def outcomes_of(spark, table):
+    rows = tables.file_outcomes(spark, table).withColumn("name", csv.file_name_of(F.col("source"))).collect()
+    assert len(rows) == len({r.source for r in rows})
+    return {r.name: (r.outcome, r.lacks, r.data_lines, r.loaded_lines, r.rejected_lines) for r in rows}
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 150])
+def test_quoted_line_ends_in_files(spark, tmp_path, monkeypatch, whole_file_bytes):
+    """Files parsed as a whole, and large ones that Spark's reader takes piece by piece, give the same fields."""
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", whole_file_bytes)
+    write_originals(tmp_path, ["quoted.csv", "last.csv", "header only.csv"])
+    found = Counter((r.region, r.datetime, r.datasource) for r in csv.read_trips_csv(spark, f"{tmp_path}/*/*").collect())
+    time_ = "2026-01-14 08:10:00"
+    assert found == Counter([
+        ('Nord\nStadt, "Alt"', time_, None), ("a\x01,\\", time_, None), (None, time_, None), (None, time_, "NA"), (None, time_ + "\n", "s"),
+    ])
+
+
+def test_stream_takes_every_layout_and_resumes(spark, tmp_path):
+    table, inbox = str(tmp_path / "trips"), tmp_path / "inbox"
+    for start, names in ((100, ["quoted.csv", "no point.csv", "empty.csv"]), (200, ["header only.csv", "last.csv"]), (300, [])):
+        write_originals(inbox, names, start)
+        ingest.ingest_stream(spark, f"{inbox}/*", table, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    assert outcomes_of(spark, table) == {name: found for name, found in OUTCOMES.items() if name != "empty.csv"}
+    assert Counter((r.region, r.datasource) for r in tables.scan_trips(spark, table).collect()) == LOADED
+
+
+def test_latest_delivery_of_a_name_counts(spark, tmp_path):
+    rows = [(i, name, 5, text.encode()) for i, (name, text) in enumerate(ORIGINALS.items())]
+    rows += [(10, "last.csv", 4, b"old"), (11, "quoted.csv", 4, b"old"), (-1, "quoted.csv", 5, b"same time, smaller id")]
+    files = spark.createDataFrame(rows, "delivery_id long, file_name string, delivered_at long, content binary")
+    latest = storage.latest_deliveries(files)
+    assert sorted(r.delivery_id for r in latest.collect()) == [0, 1, 2, 3, 4]
+    trips = storage.rebuild_trips(latest, str(tmp_path / "trips"))
+    assert trips.columns == TRIP_COLUMNS and Counter((r.region, r.datasource) for r in trips.collect()) == LOADED
+    assert outcomes_of(spark, str(tmp_path / "trips")) == OUTCOMES
+    rejected = {(r.source, r.line_no, r.reason) for r in tables.read_quarantine(spark, str(tmp_path / "trips")).collect()}
+    assert rejected == {("quoted.csv", 4, "bad_origin"), ("last.csv", 3, "bad_time")}
 
 
 def test_scan_prunes_to_one_week(spark, tmp_path):

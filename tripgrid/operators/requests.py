@@ -72,13 +72,13 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     return _checked(requests).where(F.col("reason").isNotNull()).drop("week_year")
 
 
-def _valid_requests(requests: DataFrame) -> DataFrame:
+def valid_requests(requests: DataFrame) -> DataFrame:
     """Valid requests with their week, checked once and kept in the session's shared checkpoint folder."""
     checkpoint_base(requests.sparkSession)
     return _checked(requests).where(F.col("reason").isNull()).drop("date", "reason").checkpoint()
 
 
-def _trips_of_weeks(trips: DataFrame, valid: DataFrame) -> DataFrame:
+def trips_of_weeks(trips: DataFrame, valid: DataFrame) -> DataFrame:
     """Trips of the requested weeks. Their keys, at most one per calendar week, prune the stored partitions."""
     return trips.where(F.col("week_year").isin([r.week_year for r in valid.select("week_year").distinct().collect()]))
 
@@ -115,14 +115,18 @@ def _in_cell_range(degrees: Column) -> Column:
     return F.greatest(F.least(degrees, F.lit(2.0**31 - 1)), F.lit(-(2.0**31)))
 
 
+def named_areas(asked: DataFrame) -> DataFrame:
+    """Each distinct (week, box) once, with ``area_id``, the smallest request for it."""
+    return asked.groupBy("week_year", "box").agg(F.min("request_id").alias("area_id"))
+
+
 def _areas(asked: DataFrame) -> DataFrame:
-    """Each distinct (week, box) once, named by its smallest request, with the tiles of latitudes that it covers.
+    """The distinct areas with the tiles of latitudes that each covers.
 
     A tile spans 2^level degrees, the level being the least at which the polygon's height fits in one tile, so any
     polygon touches one or two tiles, however tall it is.
     """
-    named = asked.groupBy("week_year", "box").agg(F.min("request_id").alias("area_id"))
-    parsed = named.withColumn("edges", poly.edges_from_text(F.col("box")))
+    parsed = named_areas(asked).withColumn("edges", poly.edges_from_text(F.col("box")))
     spanned = parsed.withColumn("env", poly.envelope_from_edges(F.col("edges"))).select(
         "week_year",
         "area_id",
@@ -160,6 +164,14 @@ def _cells_in_areas(areas: DataFrame, strips: DataFrame, planar: bool) -> DataFr
     return rows.select("week_year", "area_id", "lat", F.inline(placed)).where("pos > 0")
 
 
+def flows_in_areas(asked: DataFrame, flows: DataFrame, planar: bool = False) -> DataFrame:
+    """Flows between two cells (week_year, o_lon, o_lat, d_lon, d_lat) for each requested polygon that keeps them."""
+    cells = _cells_in_areas(_areas(asked), _strips(flows), planar).checkpoint()
+    o = cells.select("week_year", "area_id", F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"), F.col("pos").alias("o_pos"))
+    d = cells.select("area_id", F.col("lon").alias("d_lon"), F.col("lat").alias("d_lat"), F.col("pos").alias("d_pos"))
+    return flows.join(o, ["week_year", "o_lon", "o_lat"]).join(d, ["area_id", "d_lon", "d_lat"]).where("o_pos + d_pos >= 3")
+
+
 def _box_part(valid: DataFrame, trips: DataFrame, planar: bool = False) -> DataFrame:
     asked = valid.where(~_empty(F.col("box"))).select("request_id", "box", "week_year")
     # The hour plays no part in containment, so trips are reduced to flows between cells first.
@@ -176,12 +188,8 @@ def _box_part(valid: DataFrame, trips: DataFrame, planar: bool = False) -> DataF
         .agg(F.count(F.lit(1)).alias("g"), F.sum("trips_count").alias("n"))
         .checkpoint()
     )
-    cells = _cells_in_areas(_areas(asked), _strips(flows), planar).checkpoint()
-    o = cells.select("week_year", "area_id", F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"), F.col("pos").alias("o_pos"))
-    d = cells.select("area_id", F.col("lon").alias("d_lon"), F.col("lat").alias("d_lat"), F.col("pos").alias("d_pos"))
-    kept = flows.join(o, ["week_year", "o_lon", "o_lat"]).join(d, ["area_id", "d_lon", "d_lat"]).where("o_pos + d_pos >= 3")
-    per_area = kept.groupBy("area_id").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
-    named = asked.groupBy("week_year", "box").agg(F.min("request_id").alias("area_id")).join(per_area, "area_id")
+    per_area = flows_in_areas(asked, flows, planar).groupBy("area_id").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
+    named = named_areas(asked).join(per_area, "area_id")
     answered = asked.join(named, ["week_year", "box"], "left")
     return answered.select(
         "request_id",
@@ -199,8 +207,8 @@ def weekly_area_report(requests: DataFrame, trips: DataFrame) -> DataFrame:
     and ``total_trips_area`` the trips counted; an area without trips gives
     zeros. Invalid requests give no row; see ``validate_area_requests``.
     """
-    valid = _valid_requests(requests)
-    trips = _trips_of_weeks(trips, valid)
+    valid = valid_requests(requests)
+    trips = trips_of_weeks(trips, valid)
     return _region_part(valid, trips).unionByName(_box_part(valid, trips))
 
 
@@ -212,5 +220,5 @@ def contain_invalid_polygons(requests: DataFrame, trips: DataFrame) -> DataFrame
     self-crossing rings give what a planar geometry engine gives rather than
     the even-odd count over all rings. Same columns as ``weekly_area_report``.
     """
-    valid = _valid_requests(requests)
-    return _box_part(valid, _trips_of_weeks(trips, valid), planar=True)
+    valid = valid_requests(requests)
+    return _box_part(valid, trips_of_weeks(trips, valid), planar=True)

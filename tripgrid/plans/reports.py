@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.operators import approx, drops, enrich, filters, groups, regions, requests, spatial
+from tripgrid.operators import approx, drops, enrich, filters, groups, regions, requests, revisions, spatial
 from tripgrid.sources import tripdata
 from tripgrid.sources.tables import shared_work_dir
 from tripgrid.sources.tripdata import LINE_KEYS
@@ -117,9 +117,10 @@ def cell_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.cell_flow_balance(enrich_trips(spark, tables_dir))
 
 
-def weekly_area_report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer all valid requests into a table of the shared folder, and return the invalid ones with their reason."""
-    weekly_area_report(spark, tables_dir).write.parquet(f"{shared_work_dir(spark)}/report")
+def weekly_area_report_rejects(spark: SparkSession, tables_dir: str, answers_path: str | None = None) -> DataFrame:
+    """Write the answers to all valid requests to ``answers_path``, by default a new folder of the shared one, and
+    return the invalid requests with their reason."""
+    weekly_area_report(spark, tables_dir).write.parquet(answers_path or f"{shared_work_dir(spark)}/report")
     return requests.rejected_requests(tripdata.area_requests(spark, tables_dir))
 
 
@@ -179,6 +180,13 @@ def weekly_area_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.weekly_area_report(tripdata.area_requests(spark, tables_dir), enrich_trips(spark, tables_dir))
 
 
+def outdated_area_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers that later file drops have changed, as they were when asked and as they are now."""
+    times = tripdata.trip_files(spark, tables_dir).select("file_id", "dropped_at")
+    trips = tripdata.valid_trips_with_keys(spark, tables_dir).join(times, "file_id", "left")
+    return revisions.outdated_answers(tripdata.area_requests(spark, tables_dir), trips)
+
+
 def contain_invalid_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.contain_invalid_polygons(tripdata.area_requests(spark, tables_dir), enrich_trips(spark, tables_dir))
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tripgrid.schema import crs_of
 from tripgrid.sources import tables
-from tripgrid.sources.csv import bind_columns_by_name
-from tripgrid.sources.tripdata import trip_lines, valid_trips
+from tripgrid.sources.csv import bind_columns_by_name, file_lines
+from tripgrid.sources.tripdata import read_table, trip_lines, valid_trips
 
 
 def ingest_trip_files(
@@ -33,6 +33,29 @@ def ingest_trip_files(
     return tables.scan_trips(spark, table_path)
 
 
+def latest_deliveries(files: DataFrame) -> DataFrame:
+    """Of each file name only the latest delivery, by time and then id. Contents of files take no part in the comparison."""
+    latest = files.groupBy("file_name").agg(F.max(F.struct("delivered_at", "delivery_id"))["delivery_id"].alias("delivery_id"))
+    return files.join(latest.select("delivery_id"), "delivery_id", "leftsemi")
+
+
+def rebuild_trips(files: DataFrame, table_path: str) -> DataFrame:
+    """Store the trips of whole files (``delivery_id``, ``file_name``, ``content``) in a new table and read them back.
+
+    Invalid lines go to the table's quarantine. ``file_outcomes`` tells what became of each file, and which columns a
+    skipped one lacks.
+    """
+    lines = file_lines(files.select(F.col("delivery_id").alias("file_id"), "file_name", "content"))
+    tables.write_weekly_partitions(tables.stored_rows(lines, source=F.col("file_name")), table_path)
+    return tables.scan_trips(files.sparkSession, table_path)
+
+
+def rebuild_trips_from_originals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole trip table anew, from the files as feeds sent them; a file sent again replaces that of its name."""
+    files = latest_deliveries(read_table(spark, tables_dir, "raw_files"))
+    return rebuild_trips(files, tables.shared_work_dir(spark) + "/trips")
+
+
 def write_weekly_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid trips to an empty week-partitioned folder; rows per stored partition."""
     path = tables.shared_work_dir(spark) + "/trips"

@@ -4,8 +4,9 @@ The table is a Parquet folder partitioned by ``week_year``. Rejected lines are
 kept beside the trips in one reserved partition, ``week_year=__rejected__``,
 with their raw text and reason in the ``quarantine`` column. Keeping both in
 one folder lets a single exactly-once streaming sink write them together;
-``scan_trips`` prunes the reserved partition and the extra column away, so
-readers of the table never see quarantined lines.
+a second reserved partition, ``week_year=__files__``, logs each loaded file.
+``scan_trips`` prunes both partitions and the extra column away, so readers of
+the table see trips only.
 
 Batch writes and streaming writes must not share a folder: readers of a
 streaming sink trust its ``_spark_metadata`` log and would miss batch files,
@@ -22,11 +23,15 @@ from pyspark.sql import types as T
 
 from tripgrid.operators.enrich import REASON, parse_lines
 from tripgrid.schema import RAW_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA, conform_trips, crs_of, tag_crs
+from tripgrid.sources.csv import FILE_TYPE
 
 REJECTED_PARTITION = "__rejected__"
+FILES_PARTITION = "__files__"
+RESERVED = "__"
 QUARANTINE = "quarantine"
 
-# Where a quarantined line came from and why it was rejected.
+# Where a quarantined line came from and why it was rejected. For a logged file, line_no is the number of its data lines
+# and the reason names the columns that it lacks.
 QUARANTINE_TYPE = T.StructType(
     [
         T.StructField("source", T.StringType(), True),
@@ -96,7 +101,8 @@ def stored_rows(raw: DataFrame, source: Column | None = None) -> DataFrame:
     A valid line becomes the nine table columns with a null ``quarantine``;
     an invalid one keeps its raw text, origin (``source``, ``file_id`` and
     ``line_no`` when present) and reason in ``quarantine`` and lands in the
-    reserved partition. Used by batch and streaming ingest alike.
+    reserved partition. Rows with a ``file`` (see ``file_lines``) log a whole
+    file instead. Used by batch and streaming ingest alike.
     """
     for c in RAW_COLUMNS:
         if c not in raw.columns:
@@ -105,8 +111,10 @@ def stored_rows(raw: DataFrame, source: Column | None = None) -> DataFrame:
     def opt(name: str, dtype: str) -> Column:
         return F.col(name).cast(dtype) if name in raw.columns else F.lit(None).cast(dtype)
 
+    file = F.col("file") if "file" in raw.columns else F.lit(None).cast(FILE_TYPE)
     staged = raw.select(
         *RAW_COLUMNS,
+        file.alias("_file"),
         F.struct(
             (source if source is not None else F.lit(None).cast("string")).alias("source"),
             opt("file_id", "long").alias("file_id"),
@@ -115,11 +123,13 @@ def stored_rows(raw: DataFrame, source: Column | None = None) -> DataFrame:
         ).alias("_raw"),
     )
     parsed = parse_lines(staged)
-    ok = F.col(REASON).isNull()
+    whole = F.col("_file").isNotNull()
+    ok = F.col(REASON).isNull() & ~whole
+    line = F.struct(F.col("_raw.*"), F.when(whole, F.col("_file.lacks")).otherwise(F.col(REASON)).alias(REASON))
     return parsed.select(
         *[F.when(ok, F.col(f.name)).alias(f.name) for f in TRIP_SCHEMA.fields if f.name != "week_year"],
-        F.when(~ok, F.struct(F.col("_raw.*"), F.col(REASON).alias(REASON))).alias(QUARANTINE),
-        F.when(ok, F.col("week_year")).otherwise(F.lit(REJECTED_PARTITION)).alias("week_year"),
+        F.when(~ok, line.withField("line_no", F.coalesce("_file.data_lines", "_raw.line_no"))).alias(QUARANTINE),
+        F.when(ok, F.col("week_year")).when(whole, FILES_PARTITION).otherwise(REJECTED_PARTITION).alias("week_year"),
     )
 
 
@@ -172,9 +182,10 @@ def create_trips_table(spark: SparkSession, path: str, name: str | None = None)
 
 
 def _register_weeks(spark: SparkSession, path: str, name: str) -> None:
-    """Make every stored week, but not the quarantine, a partition of the named table."""
+    """Make every stored week, but no reserved partition, a partition of the named table."""
     pattern, fs = hadoop_path(spark, f"{path.rstrip('/')}/week_year=*")
-    weeks = {f.getPath().getName().split("=", 1)[1] for f in fs.globStatus(pattern) or []} - {REJECTED_PARTITION}
+    weeks = {f.getPath().getName().split("=", 1)[1] for f in fs.globStatus(pattern) or []}
+    weeks = {w for w in weeks if not w.startswith(RESERVED)}
     if weeks:
         parts = " ".join(f"PARTITION (week_year='{w}')" for w in sorted(weeks))
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
@@ -208,10 +219,10 @@ def scan_trips(spark: SparkSession, path: str) -> DataFrame:
     """The stored trips with the nine declared columns; quarantine hidden.
 
     Reading with the declared schema skips inference; the partition filter
-    prunes the reserved partition before any file is opened.
+    prunes the reserved partitions before any file is opened.
     """
     stored = spark.read.schema(STORED_SCHEMA).parquet(path)
-    return tag_crs(stored.where(F.col("week_year") != F.lit(REJECTED_PARTITION)).select(*TRIP_COLUMNS))
+    return tag_crs(stored.where(~F.col("week_year").startswith(RESERVED)).select(*TRIP_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -220,6 +231,34 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return stored.where(F.col("week_year") == F.lit(REJECTED_PARTITION)).select(f"{QUARANTINE}.*")
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The log of loaded files: ``source``, ``file_id``, ``data_lines`` and ``lacks``, the required columns missing, if any."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("week_year") == F.lit(FILES_PARTITION))
+    return stored.select(f"{QUARANTINE}.source", f"{QUARANTINE}.file_id", F.col(f"{QUARANTINE}.line_no").alias("data_lines"), F.col(f"{QUARANTINE}.{REASON}").alias("lacks"))
+
+
+def file_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """What became of each loaded file, by ``source`` and ``file_id``.
+
+    ``outcome`` is ``loaded``, or ``missing_columns`` (named in ``lacks``) for
+    a file of which no line was used. ``data_lines`` is the sum of
+    ``loaded_lines`` and ``rejected_lines``.
+    """
+    key = ["source", "file_id"]
+    bad = read_quarantine(spark, path).groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.count(F.lit(1)).alias("_bad"))
+    files = read_files(spark, path)
+    same = files["source"].eqNullSafe(F.col("_source")) & files["file_id"].eqNullSafe(F.col("_file_id"))
+    loaded = F.when(F.col("lacks").isNull(), F.col("data_lines") - F.coalesce("_bad", F.lit(0))).otherwise(F.lit(0)).cast("long")
+    return files.join(bad, same, "left").select(
+        *key,
+        F.when(F.col("lacks").isNull(), "loaded").otherwise("missing_columns").alias("outcome"),
+        "lacks",
+        "data_lines",
+        loaded.alias("loaded_lines"),
+        (F.col("data_lines") - loaded).alias("rejected_lines"),
+    )
+
+
 def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
     """Rows per stored week partition (``week_year``, ``trips``)."""
     return scan_trips(spark, path).groupBy("week_year").agg(F.count(F.lit(1)).alias("trips"))
