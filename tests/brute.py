@@ -40,5 +40,13 @@ def position(x, y, rings):
     return 2 if crossings % 2 else 0
 
 
+def planar_position(x, y, rings):
+    """0 outside, 1 on an edge, 2 inside the first ring without the union of all others."""
+    shell, *holes = (position(x, y, [ring]) for ring in rings)
+    if shell == 0 or 2 in holes:
+        return 0
+    return 1 if shell == 1 or 1 in holes else 2
+
+
 def rounded_mean(n, g):
     return ((200 * n + g) // (2 * g)) / 100 if g else None

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from tripgrid.functions.polygon import parse_polygon
+from tripgrid.functions.polygon import cell_position_planar, edges_literal, parse_polygon
 from tripgrid.operators import filters, groups, requests, spatial
 from tripgrid.schema import TRIP_SCHEMA
 from tripgrid.sources import tripdata
@@ -100,6 +100,42 @@ def test_cells_on_fractional_slanted_edges_are_on_the_boundary(spark):
     assert got == {c: ("outside", "boundary", "inside")[brute.position(*c, rings)] for c in cells}
 
 
+@pytest.mark.parametrize(
+    "box, on_edge",
+    [
+        ("(999999.7 999998.9,1000000.3 1000001.1,1000004.9 1000002.3,999999.7 999998.9)", (1000000, 1000000)),
+        ("(0.6666666666666667 0.3333333333333333,1.3333333333333333 1.6666666666666667,5 0.1,0.6666666666666667 0.3333333333333333)", (1, 1)),
+        ("(-2000000000.5 -3,2000000000.5 3,0 9,-2000000000.5 -3)", (0, 0)),
+        ("(0.9999999999999999 0,1 2,4 1,0.9999999999999999 0)", None),
+    ],
+)
+def test_slanted_edges_are_exact_for_far_and_fine_vertices(spark, box, on_edge):
+    rings = brute.parse_rings(box)
+    x, y = on_edge or (1, 1)
+    cells = [(x + i, y + j) for i in range(-3, 4) for j in range(-3, 4)]
+    df = spark.createDataFrame([trip(c, c) for c in cells], TRIP_SCHEMA)
+    got = {(r.lon, r.lat): r.position for r in spatial.classify_cells_in_polygon(df, box).collect()}
+    assert got == {c: ("outside", "boundary", "inside")[brute.position(*c, rings)] for c in cells}
+    assert on_edge is None or got[on_edge] == "boundary"
+
+
+@pytest.mark.parametrize(
+    "box",
+    [
+        "(0 0,10 0,10 10,0 10,0 0),(2 2,6 2,6 6,2 6,2 2),(4 4,8 4,8 8,4 8,4 4)",  # holes overlap
+        "(0 0,6 0,6 6,0 6,0 0),(3 3,9 3,9 9,3 9,3 3)",  # a hole reaches out of the shell
+        "(0 0,8 8,8 0,0 8,0 0),(1 3,7 3,7 5,1 5,1 3)",  # the shell crosses itself
+    ],
+)
+def test_planar_positions_match_brute_force(spark, box):
+    rings = brute.parse_rings(box)
+    cells = [(x, y) for x in range(-1, 11) for y in range(-1, 11)]
+    df = spark.createDataFrame(cells, "lon int, lat int")
+    edges = edges_literal(parse_polygon(box))
+    got = df.select("lon", "lat", cell_position_planar(F.col("lon"), F.col("lat"), edges)).collect()
+    assert {(lon, lat): position for lon, lat, position in got} == {c: brute.planar_position(*c, rings) for c in cells}
+
+
 def test_box_average_counts_contained_groups(spark):
     pairs = [((5, 5), (6, 6))] * 3 + [((5, 5), (10, 5)), ((0, 5), (10, 5)), ((5, 5), (11, 5))]
     df = spark.createDataFrame([trip(o, d) for o, d in pairs], TRIP_SCHEMA)

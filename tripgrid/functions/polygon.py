@@ -168,10 +168,12 @@ def envelope_from_edges(edges: Column) -> Column:
     )
 
 
-#: Coordinates below 1000 with up to 14 decimals: cross products of their differences are exact in 38 digits.
-_EXACT = "decimal(17,14)"
-#: Rounding errors of a cross product of such coordinates in doubles stay below this.
-_NEAR_ZERO = 1e-8
+#: Coordinates below 10**10 with up to 16 decimals, as text and doubles give them.
+_EXACT = "decimal(26,16)"
+#: Holds whole products of their differences with the same decimals, and still one digit more when added up.
+_SUM = "decimal(37,16)"
+#: Share of the squared size of the coordinates by which a cross product in doubles may be off.
+_ROUNDING = 1e-15
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -179,6 +181,26 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _exact_sign(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """Sign of a * b - c * d for decimals whose whole products would need more than 38 digits.
+
+    Each factor is cut into a whole number and a rest below 1. Only the product of two rests has more than 16 decimals;
+    being below 1, it matters only where all else nearly cancels out.
+    """
+
+    def sign(parts: Column) -> Column:
+        (a1, a0), (b1, b0), (c1, c0), (d1, d0) = ((parts[f"{n}1"], parts[f"{n}0"]) for n in "abcd")
+        whole = (a1 * b1 - c1 * d1).cast(_SUM)
+        mixed = (a1 * b0 + a0 * b1 - c1 * d0 - c0 * d1).cast(_SUM)
+        rests = a0 * b0 - c0 * d0
+        return _let(whole + mixed, lambda t: F.when(F.abs(t) >= 1, F.sign(t)).otherwise(F.sign(t.cast("decimal(34,32)") + rests)))
+
+    factors = {"a": a, "b": b, "c": c, "d": d}
+    parts = [F.floor(v).cast("decimal(11,0)").alias(f"{n}1") for n, v in factors.items()]
+    parts += [(v - F.floor(v)).cast("decimal(16,16)").alias(f"{n}0") for n, v in factors.items()]
+    return _let(F.struct(*parts), sign)
+
+
 def _side(px: Column, py: Column, e: Column) -> Column:
     """Sign of the cross product of an edge and a point: 0 when the point is on the edge's line.
 
@@ -186,14 +208,17 @@ def _side(px: Column, py: Column, e: Column) -> Column:
     fractional ends is found. Coordinates that such decimals can't hold keep the answer of the doubles.
     """
 
-    def cross(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-        return (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+    def factors(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> list[Column]:
+        return [x2 - x1, y - y1, y2 - y1, x - x1]
 
     values = [px, py, e["x1"], e["y1"], e["x2"], e["y2"]]
     exact = [v.try_cast(_EXACT) for v in values]
     held = reduce(Column.__and__, [d.cast("double") == v for d, v in zip(exact, values)])
-    rough = cross(*values)
-    return F.when((F.abs(rough) < _NEAR_ZERO) & F.coalesce(held, F.lit(False)), F.sign(cross(*exact))).otherwise(F.sign(rough))
+    a, b, c, d = factors(*values)
+    rough = a * b - c * d
+    size = reduce(Column.__add__, [F.abs(v) for v in values])
+    near = F.abs(rough) <= _ROUNDING * size * size
+    return F.when(near & F.coalesce(held, F.lit(False)), _exact_sign(*factors(*exact))).otherwise(F.sign(rough))
 
 
 def _hits(lon: Column, lat: Column, edges: Column) -> Column:
@@ -219,39 +244,45 @@ def _hits(lon: Column, lat: Column, edges: Column) -> Column:
     return F.transform(reaching, hit)
 
 
-def _position(hits: Column, inside: Callable[[Column], Column]) -> Column:
-    return _let(
-        hits,
-        lambda h: F.when(F.exists(h, lambda e: e["on"]), F.lit(BOUNDARY)).when(inside(h), F.lit(INSIDE)).otherwise(F.lit(OUTSIDE)),
-    )
-
-
 def _odd(crossed: Column) -> Column:
     return F.size(crossed) % 2 == 1
 
 
+def _position(hits: Column) -> Column:
+    """Position by the even-odd rule over all the edges given."""
+    return (
+        F.when(F.exists(hits, lambda e: e["on"]), F.lit(BOUNDARY))
+        .when(_odd(F.filter(hits, lambda e: e["crossed"])), F.lit(INSIDE))
+        .otherwise(F.lit(OUTSIDE))
+    )
+
+
 def cell_position(lon: Column, lat: Column, edges: Column) -> Column:
     """Position of point (lon, lat) against a polygon's edges: 0, 1 or 2, by the even-odd rule over all rings."""
-    return _position(_hits(lon, lat, edges), lambda h: _odd(F.filter(h, lambda e: e["crossed"])))
+    return _let(_hits(lon, lat, edges), _position)
 
 
 def cell_position_planar(lon: Column, lat: Column, edges: Column) -> Column:
-    """Position under planar-geometry rules: the first ring is the shell, the rest holes.
+    """Position under planar-geometry rules: the first ring is the shell, from which the union of all others is cut out.
 
-    A cell on any edge is on the boundary; otherwise it is inside when a ray
-    crosses the shell an odd number of times and every hole an even number
-    of times. Unlike the even-odd rule over all rings, a cell inside two
-    overlapping holes stays outside.
+    The point's position is found for each ring alone. Outside the shell or inside any hole it is outside, whatever
+    edges of other rings it lies on; else it is on the boundary when it lies on any edge, and inside when on none.
     """
 
-    def inside(h: Column) -> Column:
-        def odd(ring: Column) -> Column:
-            return _odd(F.filter(h, lambda e: e["crossed"] & (e["ring"] == ring)))
+    def position(hits: Column) -> Column:
+        def of_ring(ring: Column) -> Column:
+            return _position(F.filter(hits, lambda e: e["ring"] == ring))
 
-        holes = F.array_distinct(F.transform(F.filter(h, lambda e: e["ring"] > 0), lambda e: e["ring"]))
-        return odd(F.lit(0)) & ~F.exists(holes, odd)
+        rings = F.array_distinct(F.transform(F.filter(hits, lambda e: e["ring"] > 0), lambda e: e["ring"]))
+        both = F.struct(of_ring(F.lit(0)).alias("shell"), F.transform(rings, of_ring).alias("holes"))
+        return _let(
+            both,
+            lambda p: F.when((p["shell"] == OUTSIDE) | F.exists(p["holes"], lambda h: h == INSIDE), F.lit(OUTSIDE))
+            .when((p["shell"] == BOUNDARY) | F.exists(p["holes"], lambda h: h == BOUNDARY), F.lit(BOUNDARY))
+            .otherwise(F.lit(INSIDE)),
+        )
 
-    return _position(_hits(lon, lat, edges), inside)
+    return _let(_hits(lon, lat, edges), position)
 
 
 def position_name(position: Column) -> Column:
