@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripgrid.functions import points, time
 from tripgrid.operators import enrich
-from tripgrid.schema import TRIP_COLUMNS
+from tripgrid.operators.filters import filter_datasource
+from tripgrid.operators.spatial import export_geojson
+from tripgrid.schema import TRIP_COLUMNS, TRIP_SCHEMA, conform_trips
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -105,3 +108,19 @@ def test_repeats_are_kept(spark):
     df = spark.createDataFrame([row, row, row], "region string, origin_coord string, destination_coord string, "
                                                 "datetime string, datasource string")
     assert enrich.enrich_trips(df).count() == 3
+
+
+def test_conform_renames_fills_and_drops(spark):
+    line = spark.createDataFrame([("x", "2026-01-14 10:00:00", "A", 5)], "vehicle_ref string, datetime string, region string, trip_hour int")
+    conformed = conform_trips(line.withColumn("datetime", F.col("datetime").cast("timestamp_ntz")))
+    assert [(f.name, f.dataType) for f in conformed.schema] == [(f.name, f.dataType) for f in TRIP_SCHEMA]
+    row = conformed.first()
+    assert (row.region, row.trip_datetime, row.trip_hour) == ("A", dt.datetime(2026, 1, 14, 10), 5)
+    assert all(row[c] is None for c in TRIP_COLUMNS if c not in ("region", "trip_datetime", "trip_hour"))
+
+
+def test_datasource_filter_is_exact_and_points_become_geojson(spark):
+    rows = [("cheap_mobile", (1.5, -2.0)), ("Cheap_Mobile", (0.0, 0.0)), ("cheap_mobile ", (0.0, 0.0)), (None, (0.0, 0.0))]
+    kept = filter_datasource(spark.createDataFrame(rows, "datasource string, origin_coord struct<lon: double, lat: double>"), "cheap_mobile")
+    (text,) = [r[0] for r in export_geojson(kept, "origin_coord").collect()]
+    assert json.loads(text) == {"type": "Point", "coordinates": [1.5, -2.0]}

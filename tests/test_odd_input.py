@@ -13,7 +13,6 @@ from tripgrid.operators.requests import weekly_area_report
 from tripgrid.plans import reports
 from tripgrid.sources import tripdata
 from tripgrid.sources.csv import bind_columns_by_name
-from tripgrid.streaming.views import current_week_from_groups, stream_group_counts
 
 
 def test_wide_and_quoted_files(spark, tmp_path):
@@ -32,15 +31,6 @@ def test_no_line_break_after_values(spark):
         assert [v is not None for v in row] == [valid] * 3
 
 
-def test_current_week_counts_trips_without_a_region(spark):
-    lines = spark.createDataFrame(
-        [("A", "2026-01-14 10:00:00"), (None, "2026-01-21 10:00:00")], "region string, datetime string"
-    ).select("*", *[F.lit("POINT (1 2)").alias(c) for c in ("origin_coord", "destination_coord")], F.lit("s").alias("datasource"))
-    assert current_week_from_groups(stream_group_counts(lines)).count() == 0
-    newer = lines.where("region is not null")
-    assert [r.region for r in current_week_from_groups(stream_group_counts(newer)).collect()] == ["A"]
-
-
 def test_boxes_far_outside_all_cells_get_answers(spark):
     lines = spark.createDataFrame([("A", "2026-01-14 10:00:00", "POINT (1 2)", "POINT (1 2)", "s")], "region string, datetime string, origin_coord string, destination_coord string, datasource string")
     boxes = [f"({x} 0,{y} 0,{y} 5,{x} 5,{x} 0)" for x, y in (("0", "5"), ("3000000000", "3000000009"), ("-1e19", "1e19"))]

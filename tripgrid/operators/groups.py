@@ -23,10 +23,13 @@ GROUP_KEY = ["trip_hour", "trunc_origin_coord", "trunc_destination_coord"]
 
 
 def similar_trip_groups(trips: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Trip count per (``by`` columns, week_year, hour, origin cell, destination cell)."""
-    by = by or []
-    keys = [*by, "week_year", *GROUP_KEY]
-    return trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips_count"))
+    """Trip count per (``by`` columns, week_year, hour, origin cell, destination cell).
+
+    Rows with a ``trips_count`` stand for so many trips, so finer groups, such as stored ones, do instead of trips.
+    """
+    keys = [*(by or []), "week_year", *GROUP_KEY]
+    size = F.sum("trips_count") if "trips_count" in trips.columns else F.count(F.lit(1))
+    return trips.groupBy(*keys).agg(size.alias("trips_count"))
 
 
 def group_size_summary(groups: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions import polygon as poly
 from tripgrid.functions.stats import rounded_mean
 from tripgrid.functions.time import parse_request_date, week_year
-from tripgrid.operators.groups import GROUP_KEY
+from tripgrid.operators.groups import similar_trip_groups
 from tripgrid.sources.tables import checkpoint_base
 
 MISSING_DATE = "missing_date"
@@ -96,7 +96,7 @@ def _region_part(valid: DataFrame, trips: DataFrame) -> DataFrame:
     asked = valid.where(~_empty(F.col("region"))).select("request_id", "region", "week_year")
     pairs = asked.select("region", "week_year").distinct()
     wanted = trips.join(pairs, ["region", "week_year"], "left_semi")
-    groups = wanted.groupBy("region", "week_year", *GROUP_KEY).agg(F.count(F.lit(1)).alias("trips_count"))
+    groups = similar_trip_groups(wanted, by=["region"])
     per_pair = groups.groupBy("region", "week_year").agg(
         F.count(F.lit(1)).alias("g"), F.sum("trips_count").alias("n")
     )
@@ -176,8 +176,7 @@ def _box_part(valid: DataFrame, trips: DataFrame, planar: bool = False) -> DataF
     asked = valid.where(~_empty(F.col("box"))).select("request_id", "box", "week_year")
     # The hour plays no part in containment, so trips are reduced to flows between cells first.
     flows = (
-        trips.groupBy("week_year", *GROUP_KEY)
-        .agg(F.count(F.lit(1)).alias("trips_count"))
+        similar_trip_groups(trips)
         .groupBy(
             "week_year",
             F.col("trunc_origin_coord.lon").alias("o_lon"),
@@ -205,7 +204,8 @@ def weekly_area_report(requests: DataFrame, trips: DataFrame) -> DataFrame:
 
     ``weekly_avg`` has two decimals, ``avg_trips_area`` is its integer part
     and ``total_trips_area`` the trips counted; an area without trips gives
-    zeros. Invalid requests give no row; see ``validate_area_requests``.
+    zeros. Invalid requests give no row; see ``validate_area_requests``. Stored
+    group counts may take the place of trips.
     """
     valid = valid_requests(requests)
     trips = trips_of_weeks(trips, valid)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgrid.operators.enrich import enrich_trips
 from tripgrid.schema import crs_of
 from tripgrid.sources import tables
+from tripgrid.sources.counts import append_and_count, group_counts
 from tripgrid.sources.csv import bind_columns_by_name, file_lines
 from tripgrid.sources.tripdata import read_table, trip_lines, valid_trips
 
@@ -73,6 +75,18 @@ def append_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.partition_sizes(spark, path)
 
 
+def maintain_group_counts(spark: SparkSession, tables_dir: str, loads: int = 3) -> DataFrame:
+    """Append the valid trips in several loads of whole files, counting each; the similar-trip groups counted by the end."""
+    path = tables.shared_work_dir(spark)
+    counts = group_counts(spark, f"{path}/counts")
+    lines = trip_lines(spark, tables_dir)
+    for load in range(loads):
+        append_and_count(enrich_trips(lines.where(F.pmod("file_id", F.lit(loads)) == load)), f"{path}/trips", counts)
+    cells = {"origin": "trunc_origin_coord", "destination": "trunc_destination_coord"}
+    flat = [F.col(f"{cell}.{axis}").alias(f"{end}_{axis}") for end, cell in cells.items() for axis in ("lon", "lat")]
+    return counts.read().select("week_year", "region", "trip_hour", *flat, F.col("trips_count").alias("trips"))
+
+
 def scan_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every line (trips and quarantine) and read the trip table back."""
     path = tables.shared_work_dir(spark) + "/trips"

@@ -5,25 +5,32 @@ similar-trip group, and survive restarts through the checkpoint. No
 watermark is set and no week is ever closed, so late files always add to
 their old weeks.
 
-Each view is a streaming aggregation in complete mode. ``run_to_snapshots``
-writes every trigger's result to its own ``batch=<id>`` folder (rewriting a
-replayed batch in place, so a restart never duplicates rows), and
-``latest_snapshot`` reads the newest one. Second-level figures that Spark
-cannot chain inside one stream (groups per region and week) are derived in
-each trigger from the group counts held in state.
+Totals per region, week or file are streaming aggregations in complete mode,
+as they have few rows. ``run_to_snapshots`` writes every trigger's result to
+its own ``batch=<id>`` folder (rewriting a replayed batch in place, so a
+restart never duplicates rows), and ``latest_snapshot`` reads the newest one.
+
+Weekly averages rest on counts of similar-trip groups, which grow with the
+trips. ``run_weekly_averages`` keeps them in a table instead of the state
+store: a trigger merges its lines into the weeks they fall into and averages
+these weeks anew. All other weeks are neither read nor written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripgrid.functions.time import week_year
 from tripgrid.operators.enrich import enrich_trips
-from tripgrid.operators.groups import GROUP_KEY, group_size_summary
+from tripgrid.operators.groups import weekly_avg_all_region_weeks
+from tripgrid.sources.counts import count_trips
+from tripgrid.sources.weeks import WeekTable
+
+AVERAGES_SCHEMA = (
+    T.StructType().add("region", "string").add("week_year", "string").add("groups", "long").add("count_trips", "long").add("weekly_avg", "double")
+)
 
 
 def read_line_stream(spark: SparkSession, inbox: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -49,51 +56,48 @@ def stream_weekly_totals(lines: DataFrame) -> DataFrame:
     return enrich_trips(lines).groupBy("week_year").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def stream_group_counts(lines: DataFrame) -> DataFrame:
-    """Running trips per (region, week, hour, origin cell, destination cell); trips without a region are one region."""
-    return enrich_trips(lines).groupBy("region", "week_year", *GROUP_KEY).agg(
-        F.count(F.lit(1)).alias("trips_count"), F.max("trip_datetime").alias("latest")
-    )
+def averages_table(spark: SparkSession, path: str) -> WeekTable:
+    """The stored weekly averages under ``path``, empty at first."""
+    return WeekTable(spark, path, AVERAGES_SCHEMA)
+
 
+def run_weekly_averages(
+    lines: DataFrame, counts: WeekTable, averages: WeekTable, checkpoint: str, available_now: bool = True, poll_seconds: int = 1
+) -> StreamingQuery:
+    """Keep the weekly average of every region and week in step with a stream of raw lines.
+
+    ``counts`` (see ``group_counts``) is the stream's state and belongs to its ``checkpoint``, as ``averages`` does.
+    Both take the number of the batch, so a batch that a restart repeats counts once.
+    """
 
-def weekly_avg_from_groups(groups: DataFrame) -> DataFrame:
-    """Weekly average per (region, week) from running group counts."""
-    return group_size_summary(groups.where(F.col("region").isNotNull()), by=["region", "week_year"])
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        change = batch_id + 1
+        weeks = count_trips(counts, enrich_trips(batch), change)
+        if weeks:
+            averages.replace(weekly_avg_all_region_weeks(counts.read(weeks)), change)
 
+    return _started(lines.writeStream.foreachBatch(merge), checkpoint, available_now, poll_seconds)
 
-def current_week_from_groups(groups: DataFrame) -> DataFrame:
+
+def current_week_averages(counts: WeekTable, averages: WeekTable) -> DataFrame:
     """Weekly average per region for the week of the latest trip seen, in any region or none."""
-    latest = groups.select(F.max("latest")).scalar()
-    current = groups.where(F.col("week_year") == week_year(latest))
-    return weekly_avg_from_groups(current)
+    return averages.read(counts.weeks()[-1:])
+
+
+def _started(writer: DataStreamWriter, checkpoint: str, available_now: bool, poll_seconds: int) -> StreamingQuery:
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{poll_seconds} seconds"}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def run_to_snapshots(
-    view: DataFrame,
-    snapshot_dir: str,
-    checkpoint: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-    available_now: bool = True,
-    poll_seconds: int = 1,
+    view: DataFrame, snapshot_dir: str, checkpoint: str, available_now: bool = True, poll_seconds: int = 1
 ) -> StreamingQuery:
-    """Run a streaming aggregation, writing each trigger's full result.
-
-    ``finish`` derives the published table from the aggregation's output
-    (for example, group counts to weekly averages).
-    """
+    """Run a streaming aggregation, writing each trigger's full result."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # finish may read it more than once
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(f"{snapshot_dir.rstrip('/')}/batch={batch_id}")
-        batch.unpersist()
-
-    writer = view.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    return writer.start()
+        batch.write.mode("overwrite").parquet(f"{snapshot_dir.rstrip('/')}/batch={batch_id}")
+
+    return _started(view.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now, poll_seconds)
 
 
 def latest_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
