@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 from collections import defaultdict
 
 import numpy as np
@@ -69,6 +70,11 @@ def test_archive_round_trip(spark, monkeypatch):
         assert (record.record_type, record.refers_to) == (("revisit", "urn:page:1") if revisit else ("response", None))
         assert record.payload == (None if revisit else data)
     ids = spark.createDataFrame([("urn:page:44",), ("urn:page:3",), ("urn:page:99",)], "record_id string")
+    holding = {r.file for r in spark.read.parquet(f"{folder}/index").join(ids, "record_id").select("file").collect()}
+    others = [p for p in Path(folder, "bundles").glob("part-*") if p.name not in holding]
+    assert len(holding) == 2 and others
+    for path in others:
+        path.write_bytes(b"not a bundle")  # a lookup must not open these
     assert sorted(r.record_id for r in web_archive.fetch_records(spark, folder, ids).collect()) == ["urn:page:3", "urn:page:44"]
 
 

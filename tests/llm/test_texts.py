@@ -117,6 +117,7 @@ def test_one_row_of_each_group_stays_when_keys_repeat_or_are_null(spark):
     same, near = filler(60), filler(60) + " tail"
     rows = [(7, same), (7, same), (None, same), (9, near), *[(None, filler(50, 3))] * 5, (4, filler(50, 8)), (None, None), (None, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs = docs.select("*", F.lit("en").alias("lang"), F.lit("s").alias("source"))
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert Counter((r.doc_id, r.text) for r in left) == Counter([(7, same), (None, filler(50, 3)), (4, filler(50, 8)), (None, None), (None, "")])
 
@@ -178,11 +179,31 @@ def test_bpe_equals_the_tokenizers_library(docs, texts):
     codec = bpe.word_bpe(bpe.default_vocabulary())
     odd = ["ΑΣ ΣΑΣ İx", "a<|endoftext|>B", "a" * 3000, "!?" * 500, "we'll don'T\x1c x\x85y", "1234½²"]
     for text in [t or "" for t in texts] + odd:
-        ids, decoded = codec.encode(text)
+        ids = codec.encode(text)
         wanted = library.encode(text, add_special_tokens=False).ids
         assert list(memoryview(ids).cast("I")) == wanted if ids else not wanted
-        assert decoded == codec.decode(ids) == library.decode(wanted, skip_special_tokens=False)
-    assert bpe.encode_documents(docs, bpe.default_vocabulary()).count() == docs.count()
+        assert codec.decode(ids) == library.decode(wanted, skip_special_tokens=False)
+    encoded = bpe.encode_documents(docs, bpe.default_vocabulary())
+    for row in bpe.decode_documents(encoded, bpe.default_vocabulary()).collect():
+        wanted = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert row.decoded == library.decode(wanted, skip_special_tokens=False) and row.token_ids == codec.encode(texts[row.doc_id] or "")
+    damaged = encoded.where("length(token_ids) > 4").withColumn("token_ids", F.expr("substring(token_ids, 5)"))
+    assert "" not in [r.decoded for r in bpe.decode_documents(damaged, bpe.default_vocabulary()).collect()]
+
+
+def test_repeated_windows_are_compared_word_by_word(spark, monkeypatch):
+    """Hashes that are all equal, as chance makes some in very long texts."""
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(5).cast("long"))
+    frame = spark.createDataFrame([("a b c d e f g a b c h",), ("a b c d",), (None,)], "text string")
+    assert [r.n_repeat_words for r in quality_rules.text_counts(frame).collect()] == [6, 0, 0]
+
+
+def test_classifier_weights_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(i, filler(40, i) + (" | |" if i % 2 else ""), i % 2, "clash") for i in range(200)]
+    frame = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, label int, quality string")
+    labels = frame.select("doc_id", F.col("label").alias("quality")).distinct()
+    first, second = (quality_model.train(docs, labels) for docs in (frame, frame.orderBy("text").repartition(7)))
+    assert first.any() and np.array_equal(first, second)
 
 
 def test_licences(spark):

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -87,34 +87,33 @@ class WordBpe:
                     tree[node] = lowest
         return [i for i in ids if i >= 0]
 
-    def _encode_piece(self, piece: str) -> tuple[bytes, str]:
-        """The ids of a piece as little-endian unsigned 32-bit integers, and their tokens joined by spaces."""
+    def _encode_piece(self, piece: str) -> bytes:
+        """The ids of a piece as little-endian unsigned 32-bit integers."""
         data = piece.encode("utf-8", "surrogatepass")
         ids = self.merge([*(self._inner[b] for b in data[:-1]), self._last[data[-1]]])
-        return b"".join(i.to_bytes(4, "little") for i in ids), " ".join(map(self.tokens.__getitem__, ids))
+        return b"".join(i.to_bytes(4, "little") for i in ids)
 
-    def _parts(self, text: str) -> Iterator[tuple[bytes, str]]:
+    def _parts(self, text: str) -> Iterator[bytes]:
         start = 0
         for found in self._special_pattern.finditer(text) if self._special_pattern else ():
             yield from self._ordinary(text[start : found.start()])
-            yield self.special[found[0]].to_bytes(4, "little"), found[0]
+            yield self.special[found[0]].to_bytes(4, "little")
             start = found.end()
         yield from self._ordinary(text[start:] if start else text)
 
-    def _ordinary(self, text: str) -> Iterator[tuple[bytes, str]]:
+    def _ordinary(self, text: str) -> Iterator[bytes]:
         # Letters are lowered one by one: a capital sigma has no special form at the end of a word.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         for piece in self._pieces(text):
             yield self._remembered(piece) if len(piece) <= LONG_PIECE else self._encode_piece(piece)
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Ids of a text as little-endian unsigned 32-bit integers, and the text that they decode to."""
-        parts = list(self._parts(text))
-        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[1]])
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers."""
+        return b"".join(self._parts(text))
 
     def decode(self, ids: bytes) -> str:
         """Tokens joined by spaces, as for a vocabulary that names no decoder."""
-        return " ".join(self.tokens[i] for i in memoryview(ids).cast("I"))
+        return " ".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
 @lru_cache(2)
@@ -127,30 +126,45 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """Replace the text of documents by token_ids (little-endian unsigned 32-bit integers) and decoded.
+def _converted(docs: DataFrame, path: str, source: str, target: str, kind: str, kept: list[str], convert: Callable[[WordBpe, object], object]) -> DataFrame:
+    """The columns kept, and one that a codec makes of the values of another."""
+    columns = [c for c in kept if c != target]
 
-    path is the vocabulary file, which every executor must have. A null text counts as empty and has no ids.
-    """
-    columns = [c for c in docs.columns if c not in (text, "token_ids", "decoded")]
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = word_bpe(path)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                found = [codec.encode(t or "") for t in part[text].to_pylist()]
-                arrays = [*(part[c] for c in columns), pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.string())]
-                yield pa.RecordBatch.from_arrays(arrays, [*columns, "token_ids", "decoded"])
+                found = [convert(codec, value) for value in part[source].to_pylist()]
+                values = pa.array(found, pa.binary() if kind == "binary" else pa.string())
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in columns), values], [*columns, target])
+
+    return docs.select(*dict.fromkeys([*columns, source])).mapInArrow(converted, docs.select(*columns).schema.add(target, kind))
+
+
+def encode_documents(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+    """Replace the text of documents by token ids (little-endian unsigned 32-bit integers).
 
-    schema = docs.select(*columns).schema.add("token_ids", "binary").add("decoded", "string")
-    return docs.select(*columns, text).mapInArrow(encoded, schema)
+    path is the vocabulary file, which every executor must have. A null text counts as empty and has no ids. A column
+    that has the name of the ids is replaced.
+    """
+    others = [c for c in docs.columns if c != text]
+    return _converted(docs, path, text, ids, "binary", others, lambda codec, value: codec.encode(value or ""))
+
+
+def decode_documents(docs: DataFrame, path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+    """Add the text that a column of token ids decodes to, null ids giving an empty one. Ids outside the vocabulary fail.
+
+    A column that has the name of the text is replaced.
+    """
+    return _converted(docs, path, ids, text, "string", docs.columns, lambda codec, value: codec.decode(value or b""))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token count and checksums of the ids and the decoded text of every document."""
+    """Token count and checksums of the ids and of the text decoded from them, for every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return encode_documents(docs, default_vocabulary()).select(
+    path = default_vocabulary()
+    return decode_documents(encode_documents(docs, path), path).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -21,8 +21,8 @@ from tripgrid.llm.words import mix, word_blocks
 
 #: 32 bands of 4 minima: a pair of similarity 0.8 shares no band with probability 5e-8.
 BANDS, ROWS = 32, 4
-#: Differing bits of two 128-bit sketches: 13 expected at similarity 0.8, more than this with probability 8e-06.
-MAX_DIFFERING_BITS = 29
+#: Differing bits of two 128-bit sketches: 13 expected at similarity 0.8, more than this with probability 2.5e-8.
+MAX_DIFFERING_BITS = 34
 #: Bands of more classes are compared in blocks instead of by a join; a block holds so many classes.
 CROWD, BLOCK = 48, 512
 _random = np.random.Generator(np.random.PCG64(42))

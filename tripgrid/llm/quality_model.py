@@ -70,8 +70,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     At most limit labelled documents are used, chosen by a hash of their id. Returns the weights, bias last; without
     labelled documents all are 0, so that every score is 0.5.
     """
-    order = F.xxhash64(F.lit("train"), key)
-    chosen = saved(labels.where(F.col("quality").isin(0, 1)).select(key, "quality").orderBy(order, key).limit(limit))
+    order = F.xxhash64(F.lit("train"), "_key")
+    labelled = labels.where(F.col("quality").isin(0, 1)).select(F.col(key).alias("_key"), F.col("quality").cast("int").alias("quality"))
+    chosen = saved(labelled.orderBy(order, "_key", "quality").limit(limit))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,12 +80,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                 found = [bins for _, bins in feature_blocks(batch["text"].slice(i, 1))]
                 bins, counts = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
                 values = counts / np.sqrt(max(counts.sum(), 1))
-                row = [batch["quality"].slice(i, 1), pa.array([np.append(bins, BINS).astype(np.int32).tobytes()]), pa.array([np.append(values, 1).astype(np.float32).tobytes()]), batch["part"].slice(i, 1)]
-                yield pa.RecordBatch.from_arrays(row, ["label", "bins", "values", "part"])
+                row = [batch["place"].slice(i, 1), batch["quality"].slice(i, 1), pa.array([np.append(bins, BINS).astype(np.int32).tobytes()]), pa.array([np.append(values, 1).astype(np.float32).tobytes()]), batch["part"].slice(i, 1)]
+                yield pa.RecordBatch.from_arrays(row, ["place", "label", "bins", "values", "part"])
 
-    sample = docs.join(F.broadcast(chosen), key)  # at most `limit` short rows
-    sample = sample.select(F.col(text).alias("text"), F.col("quality").cast("int"), F.pmod(order, F.lit(PARTS)).cast("int").alias("part"))
-    sample = saved(sample.mapInArrow(features, "label int, bins binary, values binary, part int"))
+    sample = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), "_key")  # at most `limit` short rows
+    sample = sample.select("text", order.alias("place"), "quality", F.pmod(order, F.lit(PARTS)).cast("int").alias("part"))
+    sample = saved(sample.mapInArrow(features, "place long, label int, bins binary, values binary, part int"))
 
     state = FtrlState.empty()
     for _ in range(ROUNDS):
@@ -92,13 +93,15 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
         def learn(rows: pa.Table) -> pa.Table:
             own = FtrlState(start.z.copy(), start.n.copy())
+            rows = rows.sort_by([(name, "ascending") for name in ("place", "label", "bins", "values")])  # whatever order the shuffle gave
             for i in np.random.default_rng(7).permutation(len(rows)):
                 bins, values = np.frombuffer(rows["bins"][i].as_py(), np.int32), np.frombuffer(rows["values"][i].as_py(), np.float32)
                 own.learn(bins, values.astype(float), rows["label"][i].as_py())
-            return pa.table({"z": [own.z.astype(np.float32).tobytes()], "n": [own.n.astype(np.float32).tobytes()]})
+            return pa.table({"part": rows["part"].slice(0, 1), "z": [own.z.astype(np.float32).tobytes()], "n": [own.n.astype(np.float32).tobytes()]})
 
-        parts = sample.groupBy("part").applyInArrow(learn, "z binary, n binary").collect()
+        parts = sample.groupBy("part").applyInArrow(learn, "part int, z binary, n binary").collect()
         if parts:
+            parts.sort(key=lambda p: p["part"])
             state = FtrlState(*(np.mean([np.frombuffer(p[k], np.float32) for p in parts], axis=0, dtype=float) for k in ("z", "n")))
     return state.weights()
 

@@ -10,6 +10,7 @@ strata and rules (Bonferroni) and `loss` over the rules, so with probability 1 -
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         F.lit(1),
         windows,
     )
-    # The window's hash above its position in one number: sorting brings equal windows together.
+    # The start of the window's hash above its position in one number: sorting brings equal windows together.
     bits = F.length(F.bin(F.size("_words")))
     keyed = F.transform(triples, lambda t, i: F.call_function("shiftleft", F.xxhash64(t), F.col("_bits")).bitwiseOR(i.cast("long")))
     read = read.withColumn("_bits", bits).withColumn("_keys", F.sort_array(keyed))
@@ -69,6 +70,15 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
     starts = F.transform(F.filter("_keys", repeated), lambda key: key.bitwiseAND(mask).cast("int"))
+    # In long texts other windows can have the same hash, so these few are compared word by word.
+    alike = F.transform(starts, lambda i: F.struct(*[F.get("_words", i + k).alias(f"word{k}") for k in range(3)], i.alias("start")))
+    read = read.withColumn("_alike", F.sort_array(alike))
+
+    def same(window: Column, other: Column) -> Column:
+        return F.coalesce(reduce(Column.__and__, [window[f"word{k}"] == other[f"word{k}"] for k in range(3)]), F.lit(False))
+
+    equal = F.filter("_alike", lambda w, i: same(w, F.get("_alike", i - 1)) | same(w, F.get("_alike", i + 1)))
+    starts = F.transform(equal, lambda w: w["start"])
     covered = F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2))))
     return read.select(
         "_doc.*",

@@ -144,11 +144,15 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
         packed.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
         .option("encoding", "ISO-8859-1").option("lineSep", _FOOTER.decode("latin-1")).text(f"{folder}/bundles")
     )
-    packed.select("bundle", F.inline("records")).write.parquet(f"{folder}/index")
+    # Only now do the bundles have file names.
+    content = F.expr(f"substring(content, 1, length(content) - {len(_FOOTER)})")
+    names = _bundle_files(pages.sparkSession, folder).select(F.sha2(content, 256).alias("bundle"), F.col("_metadata.file_name").alias("file"))
+    records = packed.select("bundle", F.inline("records"))
+    join_small(records, saved(names.distinct()), "bundle").drop("bundle").write.parquet(f"{folder}/index")
 
 
 def _bundle_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(f"{folder}/bundles").where("length > 0").select("content")
+    return spark.read.format("binaryFile").load(f"{folder}/bundles").where("length > 0")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,15 +173,15 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                         rows.append(_parsed(fields, block))
                     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    return _bundle_files(spark, folder).mapInArrow(records, _RECORD_SQL)
+    return _bundle_files(spark, folder).select("content").mapInArrow(records, _RECORD_SQL)
 
 
 def fetch_records(spark: SparkSession, folder: str, record_ids: DataFrame) -> DataFrame:
-    """The records with the ids in a frame (column record_id), decompressing only the frames that hold them."""
+    """The records with the ids in a frame (column record_id). Opens only the files and decompresses only the frames that
+    hold them."""
     wanted = spark.read.parquet(f"{folder}/index").join(record_ids.select("record_id").distinct(), "record_id")
-    wanted = wanted.groupBy("bundle").agg(F.collect_list(F.struct("frame", "offset")).alias("places"))
-    files = _bundle_files(spark, folder)
-    name = F.sha2(F.expr("substring(content, 1, length(content) - 4)"), 256)
+    wanted = saved(wanted.groupBy("file").agg(F.collect_list(F.struct("frame", "offset")).alias("places")))
+    files = _bundle_files(spark, folder).where(F.col("_metadata.file_name").isin([r.file for r in wanted.select("file").collect()]))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +193,7 @@ def fetch_records(spark: SparkSession, folder: str, record_ids: DataFrame) -> Da
                     found = [read_record(frame, p["offset"])[:2] for p in places if p["frame"] == number]
                     yield pa.RecordBatch.from_pylist([_parsed(*f) for f in found], _RECORD)
 
-    return files.withColumn("bundle", name).join(wanted, "bundle").select("content", "places").mapInArrow(records, _RECORD_SQL)
+    return files.select(F.col("_metadata.file_name").alias("file"), "content").join(wanted, "file").select("content", "places").mapInArrow(records, _RECORD_SQL)
 
 
 _RECORD_SQL = "record_id string, uri string, record_type string, payload_digest string, payload_bytes long, refers_to string, payload binary"
