@@ -159,18 +159,55 @@ def test_language_model_beats_word_counts(spark, docs):
     assert all(r.n_known == 0 and r.train_tokens == 0 and math.isfinite(r.score) for r in unknown)
 
 
-def test_every_feature_learns_from_all_its_tokens():
-    """Features that occur once or twice in 5,000 tokens move by the same rule as common ones."""
+def test_language_model_learns_a_large_vocabulary(spark):
+    """A made-up language of 1,500 words in which each word fixes the next."""
+    words = [f"{'abcdefgh'[i % 8]}{i * 7919 % 1500}{'xyzw'[i * 7 % 4]}" for i in range(1500)]
+    rows = [(i, " ".join(words[(i * 613 + k) % 1500] for k in range(300))) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = language_model.score_texts(frame, F.col("doc_id") % 10 > 0).where("doc_id % 10 = 0").collect()
+    assert sum(r.score for r in scored) > -0.5 * sum(r.n_tokens for r in scored)
+    assert sum(r.base_score for r in scored) < -3 * sum(r.n_tokens for r in scored)
+
+
+@pytest.fixture
+def made_up_model():
+    """100 leaves of very different mass, weights at random, and 5,000 tokens in 40 texts."""
     rng = np.random.default_rng(3)
-    rows, outcome, p = rng.integers(0, 4000, (2, 5000)), rng.integers(0, 4, 5000), np.array([0.1, 0.2, 0.3, 0.4])
-    weights, seen = np.zeros((language_model.FEATURES, 4), np.float32), np.zeros(language_model.FEATURES, np.float32)
-    language_model.Softmax(rows, outcome, weights, np.log(p).astype(np.float32)).update(seen)
-    wanted = np.zeros(weights.shape)
-    for own in rows:
-        for feature, times in Counter(own.tolist()).items():
-            observed, expected = np.bincount(outcome[own == feature], minlength=4), times * p
-            wanted[feature] += np.clip(language_model.STEP * (observed - expected) / (expected + language_model.DAMPING), -1, 1)
-    assert np.allclose(weights, wanted, atol=1e-5) and (seen == np.bincount(rows.ravel(), minlength=len(seen))).all()
+    mass = np.exp(rng.uniform(-3, 12, 100))
+    tree = language_model.class_tree(mass)
+    weights = rng.normal(0, 0.3, (256, language_model.BRANCHES)).astype(np.float32)
+    none = np.zeros(0, np.int64)
+    model = language_model.Model(1, 1, none.astype(np.uint64), none, none, none, none, tree, weights, np.zeros(256, np.float32))
+    tokens = language_model.Tokens(np.sort(rng.integers(0, 40, 5000)), np.zeros(5000, np.uint64), np.zeros(5000, np.int32))
+    return mass, model, tokens, rng.integers(0, 100, 5000)
+
+
+def test_tree_gives_each_leaf_its_share(made_up_model):
+    mass, model, tokens, _ = made_up_model
+    every = language_model.Tokens(np.arange(100), tokens.code[:100], tokens.ending[:100])
+    model.weights[:] = 0
+    choices = model.choices(every, np.arange(100))
+    assert np.allclose(np.bincount(choices.token, model.log_p(choices)), np.log(mass / mass.sum()), atol=1e-3)
+    ways = {tuple(zip(n[n >= 0], b[n >= 0], strict=True)) for n, b in zip(model.tree.node, model.tree.branch, strict=True)}
+    assert len(ways) == 100
+
+
+def test_every_feature_learns_from_all_its_tokens(made_up_model):
+    """Scores and weights after one block equal those of a loop over single choices."""
+    _, model, tokens, leaves = made_up_model
+    choices = model.choices(tokens, leaves)
+    choices = language_model.Choices(choices.token[:4000], choices.node[:4000], choices.branch[:4000], choices.rows[:, :4000])
+    before, gradient = model.weights.astype(float), np.zeros(model.weights.shape)
+    for i in range(4000):
+        scores = model.tree.bias[choices.node[i]] + sum(before[row] for row in choices.rows[:, i])
+        p = np.exp(scores) / np.exp(scores).sum()
+        assert i % 97 or model.log_p(choices)[i] == pytest.approx(np.log(p[choices.branch[i]]), abs=1e-3)
+        for row in choices.rows[:, i]:
+            gradient[row] += np.eye(language_model.BRANCHES)[choices.branch[i]] - p
+    model.learn(choices)
+    spent = (gradient**2).sum(axis=1)
+    assert np.allclose(model.spent, spent, rtol=1e-2) and (spent > 0).all()
+    assert np.allclose(model.weights, before + language_model.STEP * gradient / np.sqrt(language_model.CAUTION + spent)[:, None], atol=1e-3)
 
 
 def test_bpe_equals_the_tokenizers_library(docs, texts):

@@ -1,20 +1,25 @@
 """Log-probabilities of whole texts under a hashed maximum-entropy model of words.
 
-P(word | before) = P(class | before) * P(place in class | class, before), both softmaxes over hashed features of the
-three words before: the last word, the one before it and the one before that (skips), and the last two together. The
-class of a word is its ending, so any word has one. The commonest words have a place of their own in their class; all
-others share place 0 and split it by their smoothed counts. Counts and training cover every training text: each round
-of training takes another part of the texts, workers update their own copy of the weights batch by batch, and the
-copies are averaged by how often each feature was seen.
+Words are the leaves of a tree of classes: words with the same ending lie together, common ones near the root. The
+probability of a word is the product of the choices on the way to it, each a softmax over up to 16 branches whose weights
+are chosen by hashed features of the words before: the last one, the two before that alone (skips), and the last two
+together. So a word costs a few small softmaxes, however many words there are.
+
+Every word seen a few times has a leaf of its own; the others of an ending share one and split it by their smoothed
+counts. Leaves and weights grow with the corpus. Counts and training cover every training text: each round of training
+takes another part of the texts, workers update their own copy of the weights block by block, and the copies are averaged
+by how much each feature was corrected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,18 +29,20 @@ from tripgrid.llm.words import mix, text_buffers, word_blocks
 
 #: Classes with one ending each, then classes that share all other endings.
 OWN_ENDINGS, CLASSES = 24, 32
-#: Words with a place of their own, and places in a class (0 for all other words).
-PLACED_WORDS, PLACES = 512, 16
-#: Words whose counts every worker holds, at most; the counts of rarer ones are joined.
-LEXICON = 1 << 18
-FEATURES = 1 << 13
-ROUNDS, STEP, DAMPING = 3, 0.35, 5.0
-#: A worker trains on at least so many words, so that exchanged weights stay small against the texts.
-WORDS_PER_COPY = 4_000_000
-SLICE_BYTES = 1 << 18
+BRANCHES = 16
+#: Words need so many occurrences for a leaf of their own.
+LEAST_COUNT = 4
+#: Words that every worker knows, and rows of weights, for each cube root of the number of training tokens: 130,000 for 20
+#: million tokens, 13 million for 20 trillion. Rarer words have their counts joined.
+GROWTH, LEAST_ROWS = 512, 1 << 16
+ROUNDS, STEP, CAUTION = 3, 0.5, 4.0
+#: A worker trains on at least so many words for each row of weights, so that exchanged weights stay small against the texts.
+WORDS_PER_ROW = 16
+SLICE_BYTES, BLOCK = 1 << 18, 4096
 SMOOTHING = 0.1
 END = np.uint64(1)
-_CHUNKS = 8
+_CHUNK = 1 << 14
+_ONES = np.ones(BRANCHES, np.float32)
 
 
 @dataclass
@@ -66,107 +73,137 @@ def token_slices(texts: pa.Array) -> Iterator[Tokens]:
         start = stop
 
 
+@dataclass
+class Tree:
+    """The way to every leaf: at each step the node (-1 beyond the leaf) and the branch taken there."""
+
+    node: np.ndarray  # by leaf and step
+    branch: np.ndarray
+    bias: np.ndarray  # by node and branch, the logarithm of the branch's share of the node's mass
+
+
+def class_tree(mass: np.ndarray) -> Tree:
+    """A tree over leaves with these masses, in this order. Each node is cut into branches of about equal mass."""
+    mass = np.maximum(mass, mass.sum() * 1e-12)
+    end = np.cumsum(mass)
+    start, middle = np.append(0, end[:-1]), end - mass / 2
+    nodes, branches, bias, made = [], [], [], 0
+    inside, group = np.arange(len(mass)), np.zeros(len(mass), np.int64)
+    while len(inside):
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        last = np.append(first[1:], len(inside)) - 1
+        own = np.repeat(np.arange(len(first)), last - first + 1)
+        low, width = start[inside[first]], end[inside[last]] - start[inside[first]]
+        branch = np.minimum((middle[inside] - low[own]) / width[own] * BRANCHES, BRANCHES - 1).astype(np.int64)
+        share = np.bincount(own * BRANCHES + branch, mass[inside], len(first) * BRANCHES).reshape(-1, BRANCHES)
+        with np.errstate(divide="ignore"):
+            bias.append(np.maximum(np.log(share / share.sum(axis=1, keepdims=True)), -1e4))
+        for steps, values in ((nodes, made + own), (branches, branch)):
+            steps.append(np.full(len(mass), -1, np.int32))
+            steps[-1][inside] = values
+        made += len(first)
+        group = own * BRANCHES + branch
+        more = np.bincount(group)[group] > 1
+        inside, group = inside[more], group[more]
+    return Tree(np.stack(nodes, axis=1), np.stack(branches, axis=1).astype(np.int8), np.concatenate(bias).astype(np.float32))
+
+
+@dataclass
+class Choices:
+    """The choices on the way to some tokens: the token, its node and branch, and the rows of weights that are active."""
+
+    token: np.ndarray
+    node: np.ndarray
+    branch: np.ndarray
+    rows: np.ndarray  # by feature and choice
+
+
 @dataclass
 class Model:
-    """Everything a worker needs: the counts of common words, the classes, and the weights of both softmaxes."""
+    """Everything a worker needs: the counts of common words, the tree, and the weights.
+
+    Leaves below CLASSES stand for all words of a class that have no leaf of their own.
+    """
 
     total: int
     distinct: int
     codes: np.ndarray  # of the lexicon, sorted
     counts: np.ndarray
-    symbols: np.ndarray  # number of a placed word, or -1
+    leaves: np.ndarray  # of the words in the lexicon, -1 without an own one
     class_of_ending: np.ndarray
-    place_of_symbol: np.ndarray
-    class_bias: np.ndarray
-    place_bias: np.ndarray
-    rest: np.ndarray  # smoothed count of all words without a place, by class
-    class_weights: np.ndarray
-    place_weights: np.ndarray
-
-    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count (-1 if not in the lexicon), symbol and class of every token."""
-        at = np.minimum(np.searchsorted(self.codes, tokens.code), max(len(self.codes) - 1, 0))
-        found = self.codes[at] == tokens.code if len(self.codes) else np.zeros(len(tokens.code), bool)
-        classes = self.class_of_ending[tokens.ending]
-        symbols = np.where(found, self.symbols[at] if len(self.codes) else -1, -1)
-        return np.where(found, self.counts[at] if len(self.codes) else -1, -1), symbols, classes
-
-    def contexts(self, tokens: Tokens, symbols: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
-        """Symbols of the one, two and three words before each token; words without a symbol count as their class."""
-        known = np.where(symbols >= 0, symbols, PLACED_WORDS + classes).astype(np.int64)
+    rest: np.ndarray  # smoothed count of all words without a leaf, by class
+    tree: Tree
+    weights: np.ndarray  # by row and branch
+    spent: np.ndarray  # by row, the sum of squared corrections so far
+
+    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Count (-1 if not in the lexicon) and leaf of every token."""
+        leaves = self.class_of_ending[tokens.ending]
+        if not len(self.codes):
+            return np.full(len(leaves), -1), leaves
+        at = np.minimum(np.searchsorted(self.codes, tokens.code), len(self.codes) - 1)
+        found = self.codes[at] == tokens.code
+        return np.where(found, self.counts[at], -1), np.where(found & (self.leaves[at] >= 0), self.leaves[at], leaves)
+
+    def choices(self, tokens: Tokens, leaves: np.ndarray) -> Choices:
         before = []
         for back in (1, 2, 3):
-            shifted = np.full(len(known), PLACED_WORDS + CLASSES, np.int64)
+            shifted = np.zeros(len(leaves), np.uint64)  # 0: no word
             same = tokens.row[back:] == tokens.row[:-back]
-            shifted[back:][same] = known[:-back][same]
+            shifted[back:][same] = leaves[:-back][same] + 1
             before.append(shifted)
-        return before
-
-
-@dataclass
-class Softmax:
-    """One of the two softmaxes over some tokens: rows of weights that are active for each, and the outcomes."""
-
-    rows: np.ndarray  # by feature and token
-    outcome: np.ndarray
-    weights: np.ndarray
-    bias: np.ndarray  # one row for all tokens, or one for each group
-    group: np.ndarray | None = None
-
-    def scores(self, at: slice) -> np.ndarray:
-        """Sums of the active weights of all outcomes for some of the tokens."""
-        scores = self.weights[self.rows[0, at]]
-        for rows in self.rows[1:]:
-            scores += self.weights[rows[at]]
-        scores += self.bias if self.group is None else self.bias[self.group[at]]
-        return scores
-
-    def blocks(self) -> Iterator[slice]:
-        """All tokens, in blocks that fit a processor's cache."""
-        return (slice(start, start + 4096) for start in range(0, len(self.outcome), 4096))
-
-    def log_p_of_outcomes(self) -> np.ndarray:
-        found = np.empty(len(self.outcome), np.float32)
-        for at in self.blocks():
-            scores = self.scores(at)
-            found[at] = scores[np.arange(len(scores)), self.outcome[at]] - np.log(np.exp(scores).sum(axis=1))
+        one, two, three = before
+        features = (one, two, three, (one << np.uint64(32)) + two)
+        way = self.tree.node[leaves]
+        token, step = np.nonzero(way >= 0)
+        node = way[token, step]
+        at_node = mix(node.astype(np.uint64))
+        shift = np.uint64(65 - len(self.weights).bit_length())
+        rows = [((mix(f * np.uint64(4) + np.uint64(i))[token] ^ at_node) * np.uint64(0x9E3779B97F4A7C15)) >> shift for i, f in enumerate(features)]
+        return Choices(token, node, self.tree.branch[leaves][token, step].astype(np.int64), np.stack(rows).astype(np.int64))
+
+    def blocks(self, choices: Choices) -> Iterator[tuple[slice, np.ndarray]]:
+        """Blocks of choices with the scores of all branches, by the weights as they are by then."""
+        for start in range(0, len(choices.token), BLOCK):
+            at = slice(start, start + BLOCK)
+            scores = self.tree.bias.take(choices.node[at], axis=0)
+            for rows in choices.rows[:, at]:
+                scores += self.weights.take(rows, axis=0)
+            yield at, scores
+
+    def log_p(self, choices: Choices) -> np.ndarray:
+        """Natural logarithm of the probability of each choice."""
+        found = np.empty(len(choices.token), np.float32)
+        for at, scores in self.blocks(choices):
+            found[at] = scores[np.arange(len(scores)), choices.branch[at]] - np.log(np.exp(scores) @ _ONES)
         return found
 
-    def update(self, seen: np.ndarray) -> None:
-        """Move the weights along the gradient of the log-likelihood, observed minus expected counts, scaled by its
-        curvature. Both counts are of all tokens, so every feature that occurs is updated."""
-        width = self.weights.shape[1]
-        expected = np.zeros((len(self.rows), *self.weights.shape), np.float32)
-        for at in self.blocks():
-            p = np.exp(self.scores(at))
-            p /= p.sum(axis=1, keepdims=True)
-            for rows, sums in zip(self.rows[:, at], expected, strict=True):
-                order = np.argsort(rows)
-                found = rows[order]
-                starts = np.flatnonzero(np.diff(found, prepend=-1))
-                sums[found[starts]] += np.add.reduceat(p[order], starts)
-        for rows, sums in zip(self.rows, expected, strict=True):
-            times = np.bincount(rows, minlength=FEATURES)
-            own = np.flatnonzero(times)
-            observed = np.bincount(rows * width + self.outcome, minlength=FEATURES * width).reshape(FEATURES, width)[own]
-            self.weights[own] += np.clip(STEP * (observed - sums[own]) / (sums[own] + DAMPING), -1, 1)
-            seen[own] += times[own]
-
-
-def both_softmaxes(model: Model, tokens: Tokens, symbols: np.ndarray, classes: np.ndarray) -> tuple[Softmax, Softmax]:
-    one, two, three = model.contexts(tokens, symbols, classes)
-    size = PLACED_WORDS + CLASSES + 1
-
-    def hashed(*features: np.ndarray) -> np.ndarray:
-        return np.stack([(mix(f.astype(np.uint64)) % np.uint64(FEATURES)).astype(np.int64) for f in features])
-
-    places = np.where(symbols >= 0, model.place_of_symbol[symbols], 0)
-    by_class = hashed(one, two + size, three + 2 * size, one * size + two + 3 * size)
-    by_place = hashed(one * CLASSES + classes, (two + size) * CLASSES + classes)
-    return (
-        Softmax(by_class, classes, model.class_weights, model.class_bias),
-        Softmax(by_place, places, model.place_weights, model.place_bias, classes),
-    )
+    def learn(self, choices: Choices) -> None:
+        """Move the weights along the gradient of the log-likelihood, observed minus expected choices, after every block.
+
+        The step of a row shrinks with the root of the sum of its squared gradients.
+        """
+        for at, scores in self.blocks(choices):
+            missing = np.exp(scores)
+            missing /= -(missing @ _ONES)[:, None]
+            missing[np.arange(len(missing)), choices.branch[at]] += 1
+            own, gradient = _sums_by_row(choices.rows[:, at].ravel(), missing)
+            self.spent[own] += np.einsum("ij,ij->i", gradient, gradient)
+            gradient *= (STEP / np.sqrt(CAUTION + self.spent[own]))[:, None]
+            self.weights[own] = gradient + self.weights.take(own, axis=0)
+
+
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows and the sum of the values of each. rows names one for every value, and so again for each feature."""
+    order = np.argsort(rows)
+    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    source, size = order % len(values), np.diff(starts, append=len(rows))
+    sums = values.take(source[starts], axis=0)
+    several = size > 1  # the others are sums already
+    if several.any():
+        ends = np.cumsum(size[several])
+        sums[several] = np.add.reduceat(values.take(source[np.repeat(several, size)], axis=0), ends - size[several])
+    return rows[order[starts]], sums
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
@@ -187,90 +224,79 @@ def untrained_model(counts: DataFrame) -> Model:
     """A model whose probabilities are those of smoothed word counts, whatever came before."""
     endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()  # 65,536 at most
     endings = endings.sort_values(["n", "ending"], ascending=[False, True])
+    total = int(endings["n"].sum())
+    known = GROWTH * total ** (1 / 3)
     # The commonest words, by sixteenths of a doubling of their count, so that no worker has to sort or send more.
     level = F.floor(16 * F.log2("n")).alias("level")
     levels = sorted(counts.groupBy(level).count().collect(), reverse=True)
-    fitting = [r["level"] for r, held in zip(levels, np.cumsum([r["count"] for r in levels]), strict=True) if held <= LEXICON]
-    lexicon = counts.where(level >= min(fitting, default=1 << 20)).toArrow().to_pandas()
-    lexicon = lexicon.sort_values(["n", "code"], ascending=[False, True], ignore_index=True)
+    fitting = [r["level"] for r, held in zip(levels, np.cumsum([r["count"] for r in levels]), strict=True) if held <= known]
+    lexicon = counts.where(level >= min(fitting, default=1 << 20)).toArrow()
+    codes, ending, n = (lexicon[c].to_numpy() for c in ("code", "ending", "n"))
 
     class_of_ending = (OWN_ENDINGS + mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(CLASSES - OWN_ENDINGS)).astype(np.int64)
     class_of_ending[endings["ending"][:OWN_ENDINGS]] = np.arange(min(OWN_ENDINGS, len(endings)))
-    classes = class_of_ending[endings["ending"].to_numpy(np.int64)]
-    mass = np.bincount(classes, endings["n"] + SMOOTHING * endings["words"], CLASSES) + SMOOTHING
-
-    symbols, place_of_symbol = np.full(len(lexicon), -1), np.zeros(PLACED_WORDS, np.int64)
-    place_mass = np.zeros((CLASSES, PLACES))
-    filled = np.zeros(CLASSES, np.int64)
-    for i, (ending, n) in enumerate(zip(lexicon["ending"][:PLACED_WORDS], lexicon["n"][:PLACED_WORDS], strict=True)):
-        own = class_of_ending[ending]
-        if filled[own] < PLACES - 1:
-            filled[own] += 1
-            symbols[i], place_of_symbol[i], place_mass[own, filled[own]] = i, filled[own], n + SMOOTHING
-    rest = np.maximum(mass - place_mass.sum(axis=1), SMOOTHING)
-    place_mass[:, 0] = rest
-    with np.errstate(divide="ignore"):
-        place_bias = np.maximum(np.log(place_mass / place_mass.sum(axis=1, keepdims=True)), -1e4)
-    codes = lexicon["code"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(codes)
+    rest = np.bincount(class_of_ending[endings["ending"].to_numpy(np.int64)], endings["n"] + SMOOTHING * endings["words"], CLASSES) + SMOOTHING
+
+    placed = np.flatnonzero(n >= LEAST_COUNT)
+    placed = placed[np.lexsort((codes[placed], -n[placed], class_of_ending[ending[placed]]))]
+    leaves = np.full(len(codes), -1)
+    leaves[placed] = CLASSES + np.arange(len(placed))
+    classes, mass = class_of_ending[ending[placed]], n[placed] + SMOOTHING
+    rest = np.maximum(rest - np.bincount(classes, mass, CLASSES), SMOOTHING)
+    # In the tree, the words of a class are followed by its other words.
+    order = np.lexsort((np.append(np.ones(CLASSES), np.zeros(len(placed))), np.append(np.arange(CLASSES), classes)))
+    tree, place = class_tree(np.append(rest, mass)[order]), np.argsort(order)
+    rows = max(LEAST_ROWS, 1 << round(np.log2(max(known, 1))))
+    sort = np.argsort(codes.view(np.uint64))
     return Model(
-        int(endings["n"].sum()), int(endings["words"].sum()), codes[order], lexicon["n"].to_numpy(np.int64)[order], symbols[order],
-        class_of_ending, place_of_symbol, np.log(mass / mass.sum()).astype(np.float32), place_bias.astype(np.float32), rest,
-        np.zeros((FEATURES, CLASSES), np.float32), np.zeros((FEATURES, PLACES), np.float32),
+        total, int(endings["words"].sum()), codes.view(np.uint64)[sort], n[sort], leaves[sort], class_of_ending, rest,
+        Tree(tree.node[place], tree.branch[place], tree.bias), np.zeros((rows, BRANCHES), np.float32), np.zeros(rows, np.float32),
     )
 
 
 def train(model: Model, docs: DataFrame, text: str, order: Column) -> None:
     """Fit the weights of a model to all texts, a part of them (by order, a number) in each round."""
-    copies = max(1, model.total // WORDS_PER_COPY)
+    copies = max(1, model.total // (WORDS_PER_ROW * len(model.weights)))
     docs = docs.select(text, F.pmod(order, F.lit(ROUNDS)).alias("_round"))
-    schema = "salt int, chunk int, class_seen binary, class_weights binary, place_seen binary, place_weights binary"
+    schema = "salt int, chunk int, spent binary, weights binary"
+    salts = math.isqrt(copies)
     for turn in range(ROUNDS):
 
         def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights = [model.class_weights.copy(), model.place_weights.copy()]
-            seen = [np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32)]
-            own = Model(**(model.__dict__ | {"class_weights": weights[0], "place_weights": weights[1]}))
+            own = replace(model, weights=model.weights.copy(), spent=model.spent.copy())
             for batch in batches:
                 for tokens in token_slices(batch[text]):
-                    _, symbols, classes = own.look_up(tokens)
-                    for softmax, times in zip(both_softmaxes(own, tokens, symbols, classes), seen, strict=True):
-                        softmax.update(times)
-            salt = int(np.random.default_rng().integers(32))
-            yield _packed(salt, [seen[0], weights[0], seen[1], weights[1]])
+                    own.learn(own.choices(tokens, own.look_up(tokens)[1]))
+            salt = TaskContext.get().partitionId() % salts  # the same when a lost task runs again
+            for chunk, start in enumerate(range(0, len(own.weights), _CHUNK)):
+                at = slice(start, start + _CHUNK)
+                yield _packed(salt, chunk, own.spent[at] - model.spent[at], own.weights[at])
 
         part = docs.where(F.col("_round") == turn).select(text)
         found = part.coalesce(copies).mapInArrow(learned, schema)
         for keys in (["chunk", "salt"], ["chunk"]):
             found = found.groupBy(*keys).applyInArrow(_average, schema)
-        rows = sorted(found.collect(), key=lambda r: r["chunk"])
-        if rows:
-            model.class_weights = np.concatenate([np.frombuffer(r["class_weights"], np.float16) for r in rows]).reshape(FEATURES, CLASSES).astype(np.float32)
-            model.place_weights = np.concatenate([np.frombuffer(r["place_weights"], np.float16) for r in rows]).reshape(FEATURES, PLACES).astype(np.float32)
+        for row in found.collect():
+            at = slice(row["chunk"] * _CHUNK, (row["chunk"] + 1) * _CHUNK)
+            model.weights[at] = np.frombuffer(row["weights"], np.float16).reshape(-1, BRANCHES)
+            model.spent[at] += np.frombuffer(row["spent"], np.float32) / copies
 
 
-def _packed(salt: int, tables: list[np.ndarray]) -> pa.RecordBatch:
-    """Weights and how often their features were seen, in chunks of features."""
-    kinds = (np.float32, np.float16, np.float32, np.float16)
-    parts = [[pa.scalar(p.astype(kind).tobytes()) for p in np.split(t, _CHUNKS)] for t, kind in zip(tables, kinds, strict=True)]
-    names = ["salt", "chunk", "class_seen", "class_weights", "place_seen", "place_weights"]
-    return pa.RecordBatch.from_arrays([pa.array([salt] * _CHUNKS, pa.int32()), pa.array(range(_CHUNKS), pa.int32()), *(pa.array([p.as_py() for p in part], pa.binary()) for part in parts)], names)
+def _packed(salt: int, chunk: int, spent: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([salt], pa.int32()), pa.array([chunk], pa.int32()), pa.array([spent.astype(np.float32).tobytes()]), pa.array([weights.astype(np.float16).tobytes()])]
+    return pa.RecordBatch.from_arrays(columns, ["salt", "chunk", "spent", "weights"])
 
 
 def _average(rows: pa.Table) -> pa.Table:
-    """One chunk from several copies: the mean of the weights of each feature, by how often a copy saw it."""
-    out = {"salt": pa.array([0], pa.int32()), "chunk": rows["chunk"].slice(0, 1)}
-    for kind in ("class", "place"):
-        total, sums = 0.0, 0.0
-        for seen, weights in zip(rows[f"{kind}_seen"], rows[f"{kind}_weights"], strict=True):
-            times = np.frombuffer(seen.as_buffer(), np.float32).astype(float)
-            total = total + times
-            # Features that no copy saw keep their weight.
-            sums = sums + np.frombuffer(weights.as_buffer(), np.float16).reshape(len(times), -1) * np.maximum(times, 1e-6)[:, None]
-        size = len(rows) * 1e-6 * (total == 0) + total
-        mean = sums / np.maximum(size, 1e-6)[:, None]
-        out |= {f"{kind}_seen": pa.array([total.astype(np.float32).tobytes()]), f"{kind}_weights": pa.array([mean.astype(np.float16).tobytes()])}
-    return pa.table(out)
+    """One chunk from several copies: the mean of the weights of each row, by how much a copy corrected it."""
+    total, sums = 0.0, 0.0
+    for spent, weights in zip(rows["spent"], rows["weights"], strict=True):
+        corrected = np.frombuffer(spent.as_buffer(), np.float32).astype(float)
+        total = total + corrected
+        # Rows that no copy corrected keep their weights.
+        sums = sums + np.frombuffer(weights.as_buffer(), np.float16).reshape(-1, BRANCHES) * (corrected + 1e-9)[:, None]
+    mean = sums / (total + 1e-9 * len(rows))[:, None]
+    return pa.Table.from_batches([_packed(0, rows["chunk"][0].as_py(), total, mean)])
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -291,12 +317,12 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         for batch in batches:
             for start, tokens in ((int(t.row[0]), t) for t in token_slices(batch["_text"])):
                 rows = int(tokens.row[-1]) + 1 - start
-                count, symbols, classes = model.look_up(tokens)
-                by_class, by_place = both_softmaxes(model, tokens, symbols, classes)
-                log_p = (by_class.log_p_of_outcomes() + by_place.log_p_of_outcomes()) / np.log(10)
+                count, leaves = model.look_up(tokens)
+                choices = model.choices(tokens, leaves)
+                log_p = np.bincount(choices.token, model.log_p(choices), len(leaves)) / np.log(10)
                 # The share of words outside the lexicon is added once their counts are joined.
                 share = np.where(count >= 0, np.log10(np.maximum(count, 0) + SMOOTHING), 0.0)
-                log_p = log_p + np.where(by_place.outcome == 0, share - np.log10(model.rest)[classes], 0.0)
+                log_p += np.where(leaves < CLASSES, share - np.log10(model.rest)[np.minimum(leaves, CLASSES - 1)], 0.0)
                 own = tokens.row - start
                 unknown = np.flatnonzero(count < 0)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(own[unknown], minlength=rows))]).astype(np.int32)
