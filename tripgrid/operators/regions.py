@@ -50,7 +50,7 @@ def latest_trips_of_top_regions(trips: DataFrame, k: int = 2) -> DataFrame:
         "trips_count",
     )
     joined = trips.join(
-        F.broadcast(top),
+        top,
         (F.col("region") == F.col("_top_region")) & (F.col("trip_datetime") == F.col("_latest")),
         "inner",
     )

@@ -140,13 +140,13 @@ FROM activity ORDER BY trips_count DESC, region ASC NULLS LAST LIMIT 2"""
 
 LATEST_DATASOURCE_OF_TOP_REGIONS_SQL = _with(
     """
-, top AS (
-  SELECT region, count(*) AS trips_count, max(trip_datetime) AS latest
-  FROM trips GROUP BY region ORDER BY trips_count DESC, region ASC NULLS LAST LIMIT 2
+SELECT region, sources[1] AS datasource
+FROM (
+  SELECT region, row_number() OVER (ORDER BY count(*) DESC, region NULLS LAST) AS place,
+    list(datasource ORDER BY trip_datetime DESC, datasource DESC NULLS LAST) AS sources
+  FROM trips GROUP BY region
 )
-SELECT top.region, max(trips.datasource) AS datasource
-FROM top JOIN trips ON trips.region = top.region AND trips.trip_datetime = top.latest
-GROUP BY top.region"""
+WHERE place <= 2 AND region IS NOT NULL"""
 )
 
 LATEST_DATASOURCE_PER_REGION_SQL = _with(
