@@ -160,7 +160,7 @@ class Model:
         at_node = mix(node.astype(np.uint64))
         shift = np.uint64(65 - len(self.weights).bit_length())
         rows = [((mix(f * np.uint64(4) + np.uint64(i))[token] ^ at_node) * np.uint64(0x9E3779B97F4A7C15)) >> shift for i, f in enumerate(features)]
-        return Choices(token, node, self.tree.branch[leaves][token, step].astype(np.int64), np.stack(rows).astype(np.int64))
+        return Choices(token, node, self.tree.branch[leaves][token, step].astype(np.int64), np.stack(rows).view(np.int64))
 
     def blocks(self, choices: Choices) -> Iterator[tuple[slice, np.ndarray]]:
         """Blocks of choices with the scores of all branches, by the weights as they are by then."""
@@ -183,14 +183,16 @@ class Model:
 
         The step of a row shrinks with the root of the sum of its squared gradients.
         """
+        whole_rows = self.weights.view(f"V{self.weights.itemsize * BRANCHES}").ravel()  # copied faster than by branch
         for at, scores in self.blocks(choices):
-            missing = np.exp(scores)
-            missing /= -(missing @ _ONES)[:, None]
+            missing = np.exp(scores, out=scores)
+            missing *= (-1 / (missing @ _ONES))[:, None]
             missing[np.arange(len(missing)), choices.branch[at]] += 1
             own, gradient = _sums_by_row(choices.rows[:, at].ravel(), missing)
-            self.spent[own] += np.einsum("ij,ij->i", gradient, gradient)
-            gradient *= (STEP / np.sqrt(CAUTION + self.spent[own]))[:, None]
-            self.weights[own] = gradient + self.weights.take(own, axis=0)
+            spent = self.spent[own] = self.spent.take(own) + np.einsum("ij,ij->i", gradient, gradient)
+            gradient *= (STEP / np.sqrt(CAUTION + spent))[:, None]
+            gradient += self.weights.take(own, axis=0)
+            whole_rows[own] = gradient.view(whole_rows.dtype).ravel()
 
 
 def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
