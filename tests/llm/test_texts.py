@@ -224,6 +224,8 @@ def test_bpe_equals_the_tokenizers_library(docs, texts):
     for row in bpe.decode_documents(encoded, bpe.default_vocabulary()).collect():
         wanted = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.decoded == library.decode(wanted, skip_special_tokens=False) and row.token_ids == codec.encode(texts[row.doc_id] or "")
+    apart = bpe.decode_documents(encoded, bpe.default_vocabulary()).select("doc_id", "token_ids", "decoded").collect()
+    assert Counter(apart) == Counter(bpe.encode_and_decode(docs, bpe.default_vocabulary()).select("doc_id", "token_ids", "decoded").collect())
     damaged = encoded.where("length(token_ids) > 4").withColumn("token_ids", F.expr("substring(token_ids, 5)"))
     assert "" not in [r.decoded for r in bpe.decode_documents(damaged, bpe.default_vocabulary()).collect()]
 

@@ -160,11 +160,30 @@ def decode_documents(docs: DataFrame, path: str, ids: str = "token_ids", text: s
     return _converted(docs, path, ids, text, "string", docs.columns, lambda codec, value: codec.decode(value or b""))
 
 
+def encode_and_decode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """Replace the text of documents by token_ids and decoded, the text that these ids decode to.
+
+    Does the same as encode_documents and decode_documents with one Python worker, and so one vocabulary, a task.
+    """
+    columns = [c for c in docs.columns if c not in (text, "token_ids", "decoded")]
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = word_bpe(path)
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                ids = [codec.encode(value or "") for value in part[text].to_pylist()]
+                decoded = pa.array(map(codec.decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in columns), pa.array(ids, pa.binary()), decoded], [*columns, "token_ids", "decoded"])
+
+    schema = docs.select(*columns).schema.add("token_ids", "binary").add("decoded", "string")
+    return docs.select(*columns, text).mapInArrow(converted, schema)
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and checksums of the ids and of the text decoded from them, for every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    path = default_vocabulary()
-    return decode_documents(encode_documents(docs, path), path).select(
+    return encode_and_decode(docs, default_vocabulary()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
