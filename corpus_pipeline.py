@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.llm.bpe import decode_documents, default_vocabulary, encode_documents
+from tripgrid.llm.bpe import default_vocabulary, encode_and_decode
 from tripgrid.llm.mixing import mix_sources
 from tripgrid.llm.near_duplicates import near_duplicates
 from tripgrid.llm.quality_model import score, train
@@ -63,8 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document instead of its text, and the text that they decode to. Null texts have no ids."""
-    path = default_vocabulary()
-    return decode_documents(encode_documents(docs, path), path)
+    return encode_and_decode(docs, default_vocabulary())
 
 
 STAGES = [
