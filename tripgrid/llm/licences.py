@@ -69,10 +69,22 @@ RULES = [
 #: Sentences that state a licence by its name or a standard notice have the id of that licence, as in stated:mit.
 _STATED = {f"stated:{licence.lower()}": licence for licence in {**NAMES, **NOTICES}}
 RULES[-1:-1] = [(licence, FAMILIES.get(licence, licence), [name]) for name, licence in _STATED.items()]
-#: What may stand before and after the name of a licence in a sentence that states it (normal text).
-_SUBJECT = r"(?:(?:(?!(?:not?|neither|none|nothing|never|if|unless|when)\s)[a-z0-9.]+ ){1,8}?(?:is|are) )?"
-_BEFORE = rf"(?:{_SUBJECT}(?:free\ssoftware\s)?(?:made\s)?(?:licensed|released|distributed|available|published|provided)\sunder\s(?:the\s(?:terms|conditions)\sof\s)?(?:the\s|an?\s)?|(?:spdx\slicense\sidentifier|license)\s(?:the\s)?)"
-_AFTER = r"(?:\ssee\s(?:the\s)?(?:(?:license|copying|md|txt)\s)+(?:file\s)?for\s(?:more\s)?(?:details|information))?"
+#: Words that take back or weaken a statement, such as "is not licensed under" or "may be released under".
+_DOUBT = "|".join((
+    "not?", "neither", "none", "nothing", "never", "nor", "cannot", "without", "t", "if", "unless", "when", "whether", "except",
+    "may", "might", "can", "could", "should", "would", "was", "were", "be", "been", "formerly", "previously", "originally", "once",
+))
+#: What may stand before the name of a licence in a sentence that states it (normal text).
+_SUBJECT = rf"(?:(?:(?!(?:{_DOUBT})\s)[a-z0-9.]+ ){{1,8}}?)?"
+_VERBS = "licensed|released|distributed|available|published|provided"
+_TERMS = r"(?:the\s(?:terms|conditions)\sof\s)?(?:either\s(?:of\s)?)?(?:the\s|an?\s)?"
+_BEFORE = rf"(?:{_SUBJECT}(?:{_VERBS})\sunder\s{_TERMS}|(?:spdx\slicense\sidentifier|license)\s(?:the\s)?)"
+#: What may follow the name: where the full text is, and that the reader may choose.
+_FILE = r"(?:\s(?:license|copying|notice|apache|mit|md|txt|rst|file))+"
+_AFTER = (
+    rf"(?:\s(?:see|as\sfound\sin|found\sin)(?:\sthe)?(?:\s(?:accompanying|included))?{_FILE}(?:\sfor\s(?:more\s|the\s|full\s)*(?:details|information|terms|text))?)?"
+    r"(?:\sat\syour\soption)?"
+)
 #: Every known sentence has one of these words, so texts and sentences without any need no closer look.
 KEYWORDS = (
     "licen", "permission", "redistribution", "warranty", "unencumbered", "reserved", "gpl", "creative commons", "cc by", "cc-by", "cc0", "bsd", "apache", "mpl", "free software",
@@ -84,9 +96,9 @@ _LINE_MARKS = r"""(?m)^[ \t]*(?:(?:[#*;%>|!]+|/[/*]+|--+|<!--|\(\*|["'](?=[ \t])
 
 def normal_text(text: Column) -> Column:
     """Lower-case letters, digits and inner dots, all else one space, and a line end where a sentence may begin or end:
-    after its mark, or at a line end unless the next line goes on in lower case."""
+    after its mark, or at a line end unless the next line goes on in lower case. Addresses and links to files begin lines of their own."""
     for pattern, new in (
-        (r"\r\n?", "\n"), (_LINE_MARKS, ""), (r"(?<=[.!?;])[ \t]+", "\n"), (r"""(?<![.!?;\n])\n(?=[a-z"(])""", " "),
+        (r"\r\n?", "\n"), (_LINE_MARKS, ""), (r"(?<=[.!?;])[ \t]+", "\n"), (r"""(?<![.!?;\n])\n(?=[a-z"]|\((?!\[))(?!https?://)""", " "),
     ):
         text = F.regexp_replace(text, pattern, new)
     text = F.lower(text)
@@ -133,11 +145,16 @@ def licences(docs: DataFrame, text: str = "text") -> DataFrame:
         by_kind[row["kind"]].add(row["form"])
     full, named, identifiers = ("|".join(re.escape(f).replace(r"\ ", r"\s") for f in sorted(by_kind[k], key=lambda f: (-len(f), f))) for k in by_kind)
     # A sentence begins and ends where one may, and its lines may be broken anywhere between. List numbers may lead.
-    pattern = rf"\n(?:[0-9]{{1,2}}\s)?((?:{full})(?=\n)|(?:the\s)?(?:{named})(?=\n)|{_BEFORE}(?:{named}|{identifiers})(?={_AFTER}\n))"
+    stated = f"(?:{named}|{identifiers})"
+    another = rf"\s(?:or|and)\s(?:the\s)?(?={stated}(?:\s|$))"
+    several = f"{stated}(?:{another}{stated})*"
+    pattern = rf"\n(?:[0-9]{{1,2}}\s)?((?:{full})(?=\n)|(?:the\s)?(?:{named})(?={_AFTER}\n)|{_BEFORE}{several}(?={_AFTER}\n))"
     body = F.when(_has_keyword(F.col(text)), F.concat(F.lit("\n"), normal_text(F.col(text)), F.lit("\n"))).otherwise("")
     # Each licence of an SPDX expression is stated by itself.
     body = F.regexp_replace(body, r" (?:or|and) (?!later)(?<=\nspdx license identifier [^\n]{1,120})", "\nspdx license identifier ")
-    known = F.transform(F.regexp_extract_all(body, F.lit(pattern), F.lit(1)), _one_line)
+    sentences = F.transform(F.regexp_extract_all(body, F.lit(pattern), F.lit(1)), _one_line)
+    # A sentence that states several licences counts once for each.
+    known = F.flatten(F.transform(sentences, lambda s: F.split(s, another)))
     names = F.create_map(*[F.lit(part) for pair in ids.items() for part in pair])
     found = docs.select(F.struct(*[c for c in docs.columns if c not in ("sentence_ids", "licences")]).alias("_doc"), known.alias("_known"))
     found = found.withColumn("sentence_ids", F.transform("_known", lambda s: F.coalesce(F.element_at(names, s), F.element_at(names, F.regexp_replace(s, f"^(?:{_BEFORE}|the )", "")))))
