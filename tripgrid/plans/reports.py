@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.operators import approx, drops, enrich, filters, groups, regions, requests, revisions, spatial
+from tripgrid.operators import approx, drops, enrich, filters, forecast, groups, regions, requests, revisions, spatial
 from tripgrid.sources import tripdata
 from tripgrid.sources.tables import shared_work_dir
 from tripgrid.sources.tripdata import LINE_KEYS
@@ -258,3 +258,7 @@ def approx_weekly_avg_all_region_weeks(spark: SparkSession, tables_dir: str) ->
 
 def approx_top_regions(spark: SparkSession, tables_dir: str, phi: float = 0.05) -> DataFrame:
     return approx.approx_top_regions(enrich_trips(spark, tables_dir), phi=phi)
+
+
+def forecast_region_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_region_days(enrich_trips(spark, tables_dir))
