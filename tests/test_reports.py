@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import statistics
 from collections import Counter
 
 import pytest
@@ -153,6 +154,16 @@ def test_trip_lengths_match_sql(spark, data_dir, scale):
         assert got[region] == pytest.approx(row, abs=1e-4)
 
 
+def test_median_among_trips_of_one_kilometre(spark):
+    lengths = {"even": [0.1001, 0.1002, 0.1009, 0.5], "odd": [0.2, 0.2, 0.2003, 0.2004, 7.0], "apart": [0.3, 41.0], None: [0.4]}
+    degree = 111.195  # km of latitude
+    rows = [(region, (5.0, 0.0), (5.0, km / degree), T0, "x", (5, 0), (5, 0), 8, "02_2026") for region, all_km in lengths.items() for km in all_km]
+    got = {r.region: (r.trips, r.median_km) for r in regions.trip_length_by_region(spark.createDataFrame(rows, TRIP_SCHEMA)).collect()}
+    assert got.keys() == lengths.keys()
+    for region, all_km in lengths.items():
+        assert got[region] == (len(all_km), pytest.approx(statistics.median(all_km), rel=1e-5))
+
+
 def test_heavy_regions_read_the_trips_once(spark, data_dir):
     plan = approx.approx_top_regions(tripdata.valid_trips(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan()
     assert "trip_rows" not in plan.toString()  # only the merged summary is left to read

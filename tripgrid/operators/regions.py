@@ -155,7 +155,7 @@ def trip_length_by_region(trips: DataFrame) -> DataFrame:
     """Trips, mean and exact median great-circle length in km of each region, of trips with both ends on the globe.
 
     The median is found without gathering a region in one task: lengths are counted per whole kilometre first, and
-    only the kilometres that hold the middle are looked at closely.
+    only the kilometres, and then the metres, that hold the middle are looked at closely.
     """
     ends = [F.col("origin_coord"), F.col("destination_coord")]
     on_globe = F.lit(True)
@@ -174,9 +174,17 @@ def trip_length_by_region(trips: DataFrame) -> DataFrame:
         (F.sum("sum_km").over(region) / F.sum("n").over(region)).alias("mean_km"),
     ).withColumns({"low": F.expr("(trips + 1) div 2"), "high": F.expr("trips div 2 + 1")})
     middle = placed.where("shorter < high and shorter + _n >= low")
-    close = counted.join(middle, F.col("region").eqNullSafe(F.col("_region")) & (F.col("whole") == F.col("_whole")))
-    upto = F.col("shorter") + F.sum("n").over(Window.partitionBy("region", "whole").orderBy("km"))
-    ranked = close.withColumn("upto", upto)
+    same_region = F.col("region").eqNullSafe(F.col("_region"))
+    close = counted.join(middle, same_region & (F.col("whole") == F.col("_whole"))).withColumn("metre", F.floor(F.col("km") * 1000))
+    # One kilometre may hold most trips of a city, so its metres are counted in the same way.
+    found = ["trips", "mean_km", "low", "high"]
+    metres = close.groupBy("region", "whole", "metre", "shorter", *found).agg(F.sum("n").alias("_n"))
+    upto = F.col("shorter") + F.sum("_n").over(Window.partitionBy("region", "whole").orderBy("metre"))
+    placed = metres.select(F.col("region").alias("_region"), F.col("metre").alias("_metre"), (upto - F.col("_n")).alias("shorter"), "_n", *found)
+    middle = placed.where("shorter < high and shorter + _n >= low")
+    closest = close.select("region", "km", "n", "metre").join(middle, same_region & (F.col("metre") == F.col("_metre")))
+    upto = F.col("shorter") + F.sum("n").over(Window.partitionBy("region", "metre").orderBy("km"))
+    ranked = closest.withColumn("upto", upto)
 
     def at(rank: str) -> Column:
         return F.min(F.when(F.col("upto") >= F.col(rank), F.col("km")))
