@@ -72,8 +72,9 @@ def mix_sources(
     within = Window.partitionBy("_source", "_part").orderBy("_order", "_key", "size").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.col("_before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     more = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_rest") - reached))
+    # The parts grow with the number of sources, so they aren't broadcast. Rows meet them where the window needs them anyway.
     return (
-        rows.join(parts, ["_source", "_part"])
+        rows.join(parts.hint("shuffle_hash"), ["_source", "_part"])
         .withColumn("taken", (F.col("_rounds") * F.col("size") + more).cast("long"))
         .select("_doc.*", *new)
     )
