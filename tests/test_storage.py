@@ -268,3 +268,21 @@ def test_running_region_totals(spark, tmp_path):
         time.sleep(0.1)
     got = {r.region: (r.trips_count, str(r.latest_trip_date)) for r in views.latest_snapshot(spark, out).collect()}
     assert got == {"A": (3, "2026-01-02 10:00:00"), None: (1, "2026-01-02 10:00:00")}
+
+
+def triggers(checkpoint) -> int:
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_archive_takes_a_full_inbox_at_once(spark, tmp_path):
+    """Names that come back in one run are kept apart; small files share a trigger."""
+    for feed in range(3):
+        write_files(str(tmp_path / f"feed{feed}"), {"a+b 1%.csv": FILES["a.csv"]})
+    write_files(str(tmp_path / "feed0"), {"c.csv": FILES["a.csv"]})
+    dirs = [str(tmp_path / d) for d in ("trips", "checkpoint", "archive")]
+    ingest.ingest_and_archive(spark, f"{tmp_path}/feed*/*", *dirs)
+    assert triggers(dirs[1]) == 1
+    assert tables.scan_trips(spark, dirs[0]).count() == 12
+    loaded = tmp_path / "archive" / "loaded"
+    assert sorted(f.name for f in loaded.glob("*/[!.]*")) == ["a+b 1%.csv"] * 3 + ["c.csv"] and len(list(loaded.iterdir())) == 3
+    assert not [*tmp_path.glob("feed*/*/*.csv"), *tmp_path.glob("archive/loading/*/*")]
