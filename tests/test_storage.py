@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.plans import storage
 from tripgrid.plans.storage import ingest_trip_files
-from tripgrid.schema import POINT_COLUMNS, TRIP_COLUMNS, crs_of
+from tripgrid.schema import POINT_COLUMNS, RAW_SCHEMA, TRIP_COLUMNS, crs_of
 from tripgrid.sources import csv, tables
 from tripgrid.streaming import ingest, views
 
@@ -286,3 +286,23 @@ def test_archive_takes_a_full_inbox_at_once(spark, tmp_path):
     loaded = tmp_path / "archive" / "loaded"
     assert sorted(f.name for f in loaded.glob("*/[!.]*")) == ["a+b 1%.csv"] * 3 + ["c.csv"] and len(list(loaded.iterdir())) == 3
     assert not [*tmp_path.glob("feed*/*/*.csv"), *tmp_path.glob("archive/loading/*/*")]
+
+
+@pytest.mark.parametrize("view", ["stream_region_activity", "stream_weekly_totals"])
+def test_waiting_line_files_share_a_trigger(spark, tmp_path, view):
+    row = ("A", "POINT (1 2)", "POINT (3 4)", "2026-01-01 10:00:00", "s")
+    lines = spark.createDataFrame([row] * 4, RAW_SCHEMA)
+    lines.repartition(4).write.parquet(str(tmp_path / "lines"))
+    stream = views.read_line_stream(spark, str(tmp_path / "lines"), RAW_SCHEMA)
+    views.run_to_snapshots(getattr(views, view)(stream), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert triggers(tmp_path / "ckpt") == 1
+    assert [r[1] for r in views.latest_snapshot(spark, str(tmp_path / "out")).collect()] == [4]
+
+
+@pytest.mark.parametrize("limit, expected", [(1, 4), (None, 1)])
+def test_ingest_takes_files_by_number_or_size(spark, tmp_path, limit, expected):
+    paths = write_files(str(tmp_path / "inbox"), {f"{i}.csv": FILES["a.csv"] for i in range(4)})
+    table, checkpoint = str(tmp_path / "trips"), str(tmp_path / "ckpt")
+    ingest.ingest_stream(spark, f"{tmp_path}/inbox/*", table, checkpoint, files_per_trigger=limit, available_now=True).awaitTermination()
+    assert triggers(checkpoint) == expected
+    assert tables.scan_trips(spark, table).count() == 3 * len(paths)

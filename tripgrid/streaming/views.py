@@ -27,18 +27,22 @@ from tripgrid.operators.enrich import enrich_trips
 from tripgrid.operators.groups import weekly_avg_all_region_weeks
 from tripgrid.sources.counts import count_trips
 from tripgrid.sources.weeks import WeekTable
+from tripgrid.streaming.ingest import MAX_FILE_AGE, trigger_limit
 
 AVERAGES_SCHEMA = (
     T.StructType().add("region", "string").add("week_year", "string").add("groups", "long").add("count_trips", "long").add("weekly_avg", "double")
 )
 
 
-def read_line_stream(spark: SparkSession, inbox: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Raw trip lines streamed from Parquet drop files, oldest first."""
+def read_line_stream(spark: SparkSession, inbox: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw trip lines streamed from Parquet drop files, oldest first.
+
+    A trigger takes waiting files up to a size (see ``trigger_limit``), since its cost hardly depends on their number.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "36500d")
+        .options(**trigger_limit(files_per_trigger))
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("latestFirst", False)
         .parquet(inbox)
     )
