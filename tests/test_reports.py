@@ -164,6 +164,11 @@ def test_median_among_trips_of_one_kilometre(spark):
         assert got[region] == (len(all_km), pytest.approx(statistics.median(all_km), rel=1e-5))
 
 
+def test_trip_lengths_read_the_trips_once(spark, data_dir):
+    plan = reports.trip_length_by_region(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan()
+    assert "trip_rows" not in plan.toString()  # only the counted lengths are left to read
+
+
 def test_heavy_regions_read_the_trips_once(spark, data_dir):
     plan = approx.approx_top_regions(tripdata.valid_trips(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan()
     assert "trip_rows" not in plan.toString()  # only the merged summary is left to read

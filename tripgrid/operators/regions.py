@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tripgrid.functions.points import great_circle_km
 from tripgrid.schema import TRIP_COLUMNS
+from tripgrid.sources.tables import checkpoint_base
 
 
 def region_activity(trips: DataFrame) -> DataFrame:
@@ -155,14 +156,16 @@ def trip_length_by_region(trips: DataFrame) -> DataFrame:
     """Trips, mean and exact median great-circle length in km of each region, of trips with both ends on the globe.
 
     The median is found without gathering a region in one task: lengths are counted per whole kilometre first, and
-    only the kilometres, and then the metres, that hold the middle are looked at closely.
+    only the kilometres, and then the metres, that hold the middle are looked at closely. Trips are read once; their
+    counted lengths are kept in the session's shared checkpoint folder.
     """
     ends = [F.col("origin_coord"), F.col("destination_coord")]
     on_globe = F.lit(True)
     for end in ends:
         on_globe = on_globe & (F.abs(end["lon"]) <= 180) & (F.abs(end["lat"]) <= 90)
     lengths = trips.where(on_globe).select("region", great_circle_km(*ends).alias("km"))
-    counted = lengths.groupBy("region", "km").agg(F.count(F.lit(1)).alias("n")).withColumn("whole", F.floor("km"))
+    checkpoint_base(trips.sparkSession)
+    counted = lengths.groupBy("region", "km").agg(F.count(F.lit(1)).alias("n")).withColumn("whole", F.floor("km")).checkpoint()
     per_km = counted.groupBy("region", "whole").agg(F.sum("n").alias("n"), F.sum(F.col("km") * F.col("n")).alias("sum_km"))
     region = Window.partitionBy("region")
     placed = per_km.select(
