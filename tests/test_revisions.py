@@ -8,6 +8,7 @@ import random
 from pyspark.sql import types as T
 
 from tests import brute
+from tripgrid.operators import requests as area_requests
 from tripgrid.operators.requests import weekly_area_report
 from tripgrid.operators.revisions import outdated_answers
 from tripgrid.schema import TRIP_SCHEMA
@@ -61,3 +62,21 @@ def test_answers_then_and_now(spark):
     report = {(r.request_id, r.area_kind): (r.area, r.week_year, r.weekly_avg, r.total_trips_area) for r in weekly_area_report(requests, trips).collect()}
     assert all(report[key] == (*row[:2], *row[4:]) for key, row in found.items())
     assert outdated_answers(requests, trips.limit(0)).collect() == outdated_answers(requests.limit(0), trips).collect() == []
+
+
+def test_polygons_meet_each_flow_once(spark, monkeypatch):
+    """However many files a flow's trips came in, polygons are matched to it once."""
+    met, match = [], area_requests.flows_in_areas
+
+    def watched(asked, flows, *args):
+        met.append(flows.count())
+        return match(asked, flows, *args)
+
+    monkeypatch.setattr(area_requests, "flows_in_areas", watched)
+    day = dt.timedelta(days=1)
+    rows = [("A", (1.0, 1.0), (2.0, 2.0), START, "s", (1, 1), (2, 2), 0, "01_2026", START + i * day) for i in range(20)]
+    trips = spark.createDataFrame(rows, T.StructType([*TRIP_SCHEMA.fields, T.StructField("dropped_at", T.TimestampType())]))
+    asked = [(i, START + i * day, "2026-01-05", None, BOXES[0]) for i in (4, 9, 19)]
+    requests = spark.createDataFrame(asked, "request_id long, requested_at timestamp, date string, region string, box string")
+    found = {r.request_id: (r.total_trips_then, r.total_trips_now) for r in outdated_answers(requests, trips).collect()}
+    assert (found, met) == ({4: (5, 20), 9: (10, 20)}, [1])
